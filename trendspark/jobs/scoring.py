@@ -122,9 +122,12 @@ select * from l where accessibility_label in ('NO_DATA', 'Low Accessibility')
 
 
 def publish_factor_table(factor_scores: DataFrame, path: str) -> DataFrame:
-    """Write the clean lookup table (documentation row dropped, values as they are)."""
+    """Write the clean lookup table (documentation row dropped, values as they are).
+
+    ``path`` must not exist yet; an existing table is never replaced.
+    """
     clean = scoring.factor_table(factor_scores)
-    clean.write.mode("overwrite").parquet(path)
+    clean.write.mode("errorifexists").parquet(path)
     return clean.sparkSession.read.schema(clean.schema).parquet(path)
 
 
