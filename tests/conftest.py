@@ -36,8 +36,8 @@ def data_dir(name: str) -> str:
     return os.path.join(data_root(), name)
 
 
-@pytest.fixture(scope="session")
-def spark():
+def make_session() -> SparkSession:
+    """A local[8] session with its own scratch folder for checkpoints and tables."""
     scratch = tempfile.mkdtemp(prefix="trendspark-test-")
     session = (
         SparkSession.builder.master("local[8]")
@@ -53,6 +53,12 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
+@pytest.fixture(scope="session")
+def spark():
+    session = make_session()
     yield session
     session.stop()
 
