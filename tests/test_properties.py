@@ -89,3 +89,41 @@ def test_detection_documents_match_rows(spark, sf):
         assert set(doc["csv_keywords"]) | set(doc["synthetic_keywords"]) == set(doc["keywords"])
         assert doc["total_events"] >= sum(x["freq"] for x in doc["results"])
         assert len({b["keyword"] for b in doc["bursts"]}) == len(doc["bursts"])
+
+
+def test_sweep_counts_by_literal_grid_and_by_sort_agree(spark):
+    """Both ways of counting detections per threshold equal a brute-force count."""
+    from trendspark.operators import bursts as ob
+
+    # made-up counts, with ties on scores and thresholds equal to scores
+    rows = [("a", 10, 1), ("b", 4, 2), ("c", 3, 0), ("d", 0, 5), ("e", 6, 3), ("f", 2, 1), ("g", 9, 9)]
+    cur_prev = spark.createDataFrame(rows, "keyword string, cur bigint, prev bigint")
+    truth = spark.createDataFrame([("a",), ("c",), ("x",)], "keyword string")
+    grid_rows = [("ratio", t) for t in (0.0, 1.0, 2.0, 3.0, 10.0, 11.0)] + [
+        ("difference", t) for t in (-5.0, 0.0, 1.0, 2.0, 3.0, 9.0)
+    ]
+    grid = spark.createDataFrame(grid_rows, "method string, threshold double")
+    scores = ob._method_scores(cur_prev, truth)
+    by_method = {}
+    for m, t in grid_rows:
+        by_method.setdefault(m, []).append(t)
+    lit = ob._sweep_counts_literal(scores, {m: sorted(v) for m, v in by_method.items()})
+    srt = ob._sweep_counts_sorted(scores, grid)
+
+    def brute():
+        out = set()
+        for m, t in grid_rows:
+            tp = fp = 0
+            for k, c, p in rows:
+                sc = c / max(p, 1) if m == "ratio" else c - p
+                if sc > t:
+                    if k in ("a", "c"):
+                        tp += 1
+                    else:
+                        fp += 1
+            out.add((m, t, tp, fp))
+        return out
+
+    want = brute()
+    assert {tuple(r) for r in lit.collect()} == want
+    assert {tuple(r) for r in srt.collect()} == want

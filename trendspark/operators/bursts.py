@@ -7,7 +7,7 @@ absent keyword reads as 0 by construction.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendspark import config
@@ -88,39 +88,140 @@ def truth_set(burst_truth: DataFrame) -> DataFrame:
     return burst_truth.where(F.col("kind") == "burst").select("keyword").distinct()
 
 
-def _sweep_counts(cur_prev: DataFrame, truth: DataFrame, grid: DataFrame) -> DataFrame:
-    """Per grid row: detections in truth and outside truth.
+GRID_LITERAL_ROWS = 4096
 
-    Scores are computed once; each keyword is compared with every threshold
-    of its method through a broadcast of the grid (a fixed, small parameter
-    table) and one grouped aggregate counts the outcomes.  Grid rows without
-    detections survive through the outer join with the grid.
-    """
+
+def _method_scores(cur_prev: DataFrame, truth: DataFrame) -> DataFrame:
+    """One row per (keyword, method): method, score, in_truth."""
     marked = cur_prev.join(truth.withColumn("in_truth", F.lit(True)), "keyword", "left")
-    both = marked.select(
-        "keyword",
+    return marked.select(
         F.coalesce("in_truth", F.lit(False)).alias("in_truth"),
-        burst_score("ratio", F.col("cur"), F.col("prev")).alias("ratio"),
-        burst_score("difference", F.col("cur"), F.col("prev")).alias("difference"),
-    )
-    per_method = both.select(
-        "keyword",
-        "in_truth",
         F.explode(
             F.array(
-                F.struct(F.lit("ratio").alias("method"), F.col("ratio").alias("score")),
-                F.struct(F.lit("difference").alias("method"), F.col("difference").alias("score")),
+                *[
+                    F.struct(
+                        F.lit(m).alias("method"),
+                        burst_score(m, F.col("cur"), F.col("prev")).alias("score"),
+                    )
+                    for m in ("ratio", "difference")
+                ]
             )
         ).alias("m"),
-    ).select("keyword", "in_truth", "m.method", "m.score")
-    g = F.broadcast(grid.select("method", "threshold").distinct())
-    hits = per_method.join(
-        g, (per_method["method"] == g["method"]) & (per_method["score"] > g["threshold"])
-    ).select(g["method"], g["threshold"], "in_truth")
-    counted = hits.groupBy("method", "threshold").agg(
-        F.count_if("in_truth").cast("bigint").alias("true_positives"),
-        F.count_if(~F.col("in_truth")).cast("bigint").alias("false_positives"),
+    ).select("m.method", "m.score", "in_truth")
+
+
+def _outcomes(flag: Column) -> list[Column]:
+    return [
+        F.count_if(flag).cast("bigint").alias("tp"),
+        F.count_if(~flag).cast("bigint").alias("fp"),
+    ]
+
+
+def _sweep_counts_literal(scores: DataFrame, grid_rows: dict[str, list[float]]) -> DataFrame:
+    """Counts for a small grid given as sorted thresholds per method.
+
+    A score exceeds exactly the first ``j`` sorted thresholds of its method;
+    ``j`` is a JVM-side expression over a literal array, so every row is
+    counted map-side into (method, j) cells.  TP/FP at threshold i are the
+    sums over cells with j > i: a suffix sum over at most |grid| + 1 cells.
+    """
+    spark = scores.sparkSession
+    cells = None
+    for m, ts in grid_rows.items():
+        arr = F.array(*[F.lit(float(t)) for t in ts])
+        j = F.size(F.filter(arr, lambda t: t < F.col("score")))
+        part = scores.where(F.col("method") == F.lit(m)).select(
+            "method", j.alias("j"), "in_truth"
+        )
+        cells = part if cells is None else cells.unionByName(part)
+    per_cell = cells.groupBy("method", "j").agg(*_outcomes(F.col("in_truth")))
+    idx = spark.createDataFrame(
+        [(m, float(t), i) for m, ts in grid_rows.items() for i, t in enumerate(ts)],
+        "method string, threshold double, i int",
+    )
+    # every j = i + 1 present (zeros where no score landed), then suffix sums over j
+    dense = per_cell.unionByName(
+        idx.select(
+            "method",
+            (F.col("i") + 1).alias("j"),
+            F.lit(0).cast("bigint").alias("tp"),
+            F.lit(0).cast("bigint").alias("fp"),
+        )
+    ).groupBy("method", "j").agg(F.sum("tp").alias("tp"), F.sum("fp").alias("fp"))
+    w = (
+        Window.partitionBy("method")
+        .orderBy(F.col("j").desc())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    suffix = dense.select(
+        "method",
+        (F.col("j") - 1).alias("i"),
+        F.sum("tp").over(w).cast("bigint").alias("true_positives"),
+        F.sum("fp").over(w).cast("bigint").alias("false_positives"),
+    )
+    return idx.join(suffix, ["method", "i"]).select(
+        "method", "threshold", "true_positives", "false_positives"
     )
+
+
+def _sweep_counts_sorted(scores: DataFrame, grid: DataFrame) -> DataFrame:
+    """Counts for a grid of any size: one sort of scores and thresholds per method.
+
+    Scores are first reduced to one row per distinct (method, score).  In
+    descending value order, with a threshold placed before equal scores, the
+    running sums at a threshold row count exactly the scores above it.
+    """
+    per_score = scores.groupBy("method", "score").agg(*_outcomes(F.col("in_truth")))
+    rows = per_score.select(
+        "method", F.col("score").alias("v"), F.lit(1).alias("kind"), "tp", "fp"
+    ).unionByName(
+        grid.select(
+            "method",
+            F.col("threshold").alias("v"),
+            F.lit(0).alias("kind"),
+            F.lit(0).cast("bigint").alias("tp"),
+            F.lit(0).cast("bigint").alias("fp"),
+        ).distinct()
+    )
+    w = (
+        Window.partitionBy("method")
+        .orderBy(F.col("v").desc(), F.col("kind").asc())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    run = rows.select(
+        "method",
+        "v",
+        "kind",
+        F.sum("tp").over(w).alias("true_positives"),
+        F.sum("fp").over(w).alias("false_positives"),
+    )
+    return run.where(F.col("kind") == 0).select(
+        "method",
+        F.col("v").alias("threshold"),
+        F.col("true_positives").cast("bigint"),
+        F.col("false_positives").cast("bigint"),
+    )
+
+
+def _sweep_counts(cur_prev: DataFrame, truth: DataFrame, grid: DataFrame) -> DataFrame:
+    """Per grid row: detections (score > threshold) in truth and outside truth.
+
+    No keyword is paired with a threshold.  A grid of checked small size is
+    applied as literal arrays (fully map-side); a larger one goes through
+    one sort per method.  Grid rows without detections get zeros.
+    """
+    scores = _method_scores(cur_prev, truth)
+    distinct = grid.select("method", "threshold").distinct()
+    small = distinct.limit(GRID_LITERAL_ROWS + 1).collect()
+    if len(small) <= GRID_LITERAL_ROWS:
+        by_method: dict[str, list[float]] = {}
+        for r in small:
+            by_method.setdefault(r["method"], []).append(float(r["threshold"]))
+        counted = _sweep_counts_literal(
+            scores, {m: sorted(ts) for m, ts in by_method.items()}
+        )
+    else:
+        counted = _sweep_counts_sorted(scores, grid)
     return (
         grid.select("method", "threshold")
         .join(counted, ["method", "threshold"], "left")

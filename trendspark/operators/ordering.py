@@ -25,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendspark.session import shared_dir
+from trendspark.session import cut_lineage
 
 _ROW_BITS = 33
 _ROWID = "__rowid"
@@ -49,14 +49,11 @@ def with_position(
     ``order`` must be a total order (end it with a unique column) for the
     positions to be reproducible.
     """
-    spark = df.sparkSession
-    shared_dir(spark)  # checkpoint() needs the shared folder
     parts = _range_partitions(df, num_partitions)
-    ordered = (
+    ordered = cut_lineage(
         df.repartitionByRange(parts, *order)
         .sortWithinPartitions(*order)
         .withColumn(_ROWID, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
     part = F.shiftright(F.col(_ROWID), _ROW_BITS)
     per_part = ordered.groupBy(part.alias("p")).count().collect()

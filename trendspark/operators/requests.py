@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trendspark import config
 from trendspark.functions.bursts import normalise_method
 from trendspark.functions.text import keyword_slug, split_items, strip_ws
+from trendspark.operators.joins import bounded_broadcast
 from trendspark.operators.ordering import top_k_rows
 
 
@@ -60,8 +61,9 @@ def earliest_listed_request(requests: DataFrame) -> DataFrame:
 def events_matching_items(events: DataFrame, items: DataFrame) -> DataFrame:
     """Events whose lower-cased keyword equals a lower-cased item (event keyword untrimmed).
 
-    ``items`` is the item list of one request, so its size is bounded by one
-    request's text; it is broadcast and the event scan stays a map-side join.
+    ``items`` is the item list of one request.  It is broadcast when its
+    checked size is small (the event scan stays a map-side join), else the
+    semi join shuffles both sides.
     """
-    wanted = items.select(F.lower(F.col("keyword")).alias("_k")).distinct()
-    return events.join(F.broadcast(wanted), F.lower(events["keyword"]) == wanted["_k"], "left_semi")
+    wanted = bounded_broadcast(items.select(F.lower(F.col("keyword")).alias("_k")).distinct())
+    return events.join(wanted, F.lower(events["keyword"]) == wanted["_k"], "left_semi")
