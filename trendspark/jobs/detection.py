@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trendspark.operators import detection, requests, scoring
 from trendspark.sources.tables import counted_events, read_table
