@@ -127,3 +127,21 @@ def test_sweep_counts_by_literal_grid_and_by_sort_agree(spark):
     want = brute()
     assert {tuple(r) for r in lit.collect()} == want
     assert {tuple(r) for r in srt.collect()} == want
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_detect_trends_is_the_batch_row_set_of_the_earliest_listed_request(spark, sf):
+    from tests.conftest import rows_of_duck, rows_of_spark
+
+    con = duck(sf)
+    first = con.execute(
+        "select request_id from detect_requests where keywords is not null "
+        "and regexp_replace(keywords, '^[\\s\\xa0]+|[\\s\\xa0]+$', '', 'g') <> '' "
+        "order by requested_at, request_id limit 1"
+    ).fetchall()[0][0]
+    cols, rows = rows_of_duck(con, detection.DETECT_REQUEST_BATCH_SQL)
+    rid = cols.index("request_id")
+    want = sorted(r[:rid] + r[rid + 1 :] for r in rows if r[rid] == first)
+    got_df = detection.detect_trends(spark, data_dir(sf))
+    assert got_df.columns == [c for c in cols if c != "request_id"]
+    assert want and sorted(rows_of_spark(got_df)) == want
