@@ -103,7 +103,7 @@ def test_sweep_counts_by_literal_grid_and_by_sort_agree(spark):
         ("difference", t) for t in (-5.0, 0.0, 1.0, 2.0, 3.0, 9.0)
     ]
     grid = spark.createDataFrame(grid_rows, "method string, threshold double")
-    scores = ob._method_scores(cur_prev, truth)
+    scores = ob._method_scores(ob._marked(cur_prev, truth))
     by_method = {}
     for m, t in grid_rows:
         by_method.setdefault(m, []).append(t)

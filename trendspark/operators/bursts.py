@@ -18,6 +18,7 @@ from trendspark.functions.bursts import (
     score_by_method,
 )
 from trendspark.operators.ordering import rank_by, top_k_rows
+from trendspark.session import cut_lineage
 
 
 def cur_prev_counts(
@@ -91,11 +92,28 @@ def truth_set(burst_truth: DataFrame) -> DataFrame:
 GRID_LITERAL_ROWS = 4096
 
 
-def _method_scores(cur_prev: DataFrame, truth: DataFrame) -> DataFrame:
-    """One row per (keyword, method): method, score, in_truth."""
-    marked = cur_prev.join(truth.withColumn("in_truth", F.lit(True)), "keyword", "left")
-    return marked.select(
-        F.coalesce("in_truth", F.lit(False)).alias("in_truth"),
+def _marked(cur_prev: DataFrame, truth: DataFrame) -> DataFrame:
+    """Scored keywords and truth keywords in one table, written once.
+
+    keyword, cur, prev (null for truth keywords that were not scored),
+    in_truth.  The set sizes and the detection counts are all read from this
+    one row-per-keyword table, so the events are scanned and counted once.
+    """
+    joined = cur_prev.select("keyword", "cur", "prev").join(
+        truth.select("keyword", F.lit(True).alias("in_truth")), "keyword", "full_outer"
+    )
+    return cut_lineage(
+        joined.select(
+            "keyword", "cur", "prev", F.coalesce("in_truth", F.lit(False)).alias("in_truth")
+        )
+    )
+
+
+def _method_scores(marked: DataFrame) -> DataFrame:
+    """One row per (scored keyword, method): method, score, in_truth."""
+    scored_rows = marked.where(F.col("cur").isNotNull())
+    return scored_rows.select(
+        "in_truth",
         F.explode(
             F.array(
                 *[
@@ -126,14 +144,18 @@ def _sweep_counts_literal(scores: DataFrame, grid_rows: dict[str, list[float]])
     sums over cells with j > i: a suffix sum over at most |grid| + 1 cells.
     """
     spark = scores.sparkSession
-    cells = None
+    j = None
     for m, ts in grid_rows.items():
         arr = F.array(*[F.lit(float(t)) for t in ts])
-        j = F.size(F.filter(arr, lambda t: t < F.col("score")))
-        part = scores.where(F.col("method") == F.lit(m)).select(
-            "method", j.alias("j"), "in_truth"
+        above = F.size(F.filter(arr, lambda t: t < F.col("score")))
+        j = (F.when if j is None else j.when)(F.col("method") == F.lit(m), above)
+    if j is None:
+        return spark.createDataFrame(
+            [], "method string, threshold double, true_positives bigint, false_positives bigint"
         )
-        cells = part if cells is None else cells.unionByName(part)
+    cells = scores.where(F.col("method").isin(list(grid_rows))).select(
+        "method", j.alias("j"), "in_truth"
+    )
     per_cell = cells.groupBy("method", "j").agg(*_outcomes(F.col("in_truth")))
     idx = spark.createDataFrame(
         [(m, float(t), i) for m, ts in grid_rows.items() for i, t in enumerate(ts)],
@@ -203,14 +225,14 @@ def _sweep_counts_sorted(scores: DataFrame, grid: DataFrame) -> DataFrame:
     )
 
 
-def _sweep_counts(cur_prev: DataFrame, truth: DataFrame, grid: DataFrame) -> DataFrame:
+def _sweep_counts(marked: DataFrame, grid: DataFrame) -> DataFrame:
     """Per grid row: detections (score > threshold) in truth and outside truth.
 
     No keyword is paired with a threshold.  A grid of checked small size is
     applied as literal arrays (fully map-side); a larger one goes through
     one sort per method.  Grid rows without detections get zeros.
     """
-    scores = _method_scores(cur_prev, truth)
+    scores = _method_scores(marked)
     distinct = grid.select("method", "threshold").distinct()
     small = distinct.limit(GRID_LITERAL_ROWS + 1).collect()
     if len(small) <= GRID_LITERAL_ROWS:
@@ -229,18 +251,13 @@ def _sweep_counts(cur_prev: DataFrame, truth: DataFrame, grid: DataFrame) -> Dat
     )
 
 
-def _set_sizes(cur_prev: DataFrame, truth: DataFrame) -> tuple[int, int, int]:
+def _set_sizes(marked: DataFrame) -> tuple[int, int, int]:
     """|truth|, |scored keywords not in truth|, |scored union truth| as Python ints."""
-    sizes = (
-        cur_prev.select("keyword", F.lit(True).alias("scored"))
-        .join(truth.withColumn("in_truth", F.lit(True)), "keyword", "full_outer")
-        .agg(
-            F.count_if(F.col("in_truth").isNotNull()).alias("truth"),
-            F.count_if(F.col("in_truth").isNull()).alias("background"),
-            F.count(F.lit(1)).alias("union"),
-        )
-        .first()
-    )
+    sizes = marked.agg(
+        F.count_if(F.col("in_truth")).alias("truth"),
+        F.count_if(~F.col("in_truth")).alias("background"),
+        F.count(F.lit(1)).alias("union"),
+    ).first()
     return int(sizes["truth"]), int(sizes["background"]), int(sizes["union"])
 
 
@@ -250,9 +267,10 @@ def sweep_thresholds(cur_prev: DataFrame, truth: DataFrame, grid: DataFrame) ->
     detection_rate = TP / |truth| (0.0 if empty); false_positive_rate =
     FP / (|union| - |truth|) (0.0 if that is not positive).
     """
-    n_truth, _, n_union = _set_sizes(cur_prev, truth)
+    marked = _marked(cur_prev, truth)
+    n_truth, _, n_union = _set_sizes(marked)
     negatives = n_union - n_truth
-    counts = _sweep_counts(cur_prev, truth, grid)
+    counts = _sweep_counts(marked, grid)
     return counts.select(
         "method",
         "threshold",
@@ -269,8 +287,9 @@ def sweep_thresholds(cur_prev: DataFrame, truth: DataFrame, grid: DataFrame) ->
 
 def sweep_thresholds_clamped(cur_prev: DataFrame, truth: DataFrame, grid: DataFrame) -> DataFrame:
     """Sweep whose rates divide by at least one: TP/max(|truth|,1), FP/max(|background|,1)."""
-    n_truth, n_background, _ = _set_sizes(cur_prev, truth)
-    counts = _sweep_counts(cur_prev, truth, grid)
+    marked = _marked(cur_prev, truth)
+    n_truth, n_background, _ = _set_sizes(marked)
+    counts = _sweep_counts(marked, grid)
     return counts.select(
         "method",
         "threshold",

@@ -23,25 +23,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _fold(batches: Iterator[pd.DataFrame], m: int) -> Iterator[pd.DataFrame]:
-    counters = pd.Series(dtype="int64")
-    for batch in batches:
-        counts = batch["keyword"].value_counts()
-        counters = counters.add(counts, fill_value=0).astype("int64")
-        if len(counters) > m:
-            cut = counters.nlargest(m + 1).iloc[-1]
-            counters = counters - cut
-            counters = counters[counters > 0]
-    yield pd.DataFrame({"keyword": counters.index.astype(object), "c": counters.values.astype("int64")})
-
-
 def misra_gries(events: DataFrame, m: int) -> DataFrame:
     """keyword, est: summed per-partition summaries (each estimate undercounts by <= N/(m+1))."""
     if m < 1:
         raise ValueError("m must be at least 1")
-    summaries = events.select("keyword").mapInPandas(
-        lambda it: _fold(it, m), schema="keyword string, c bigint"
-    )
+
+    # Defined here, not at module level, so that it is shipped to the Python
+    # workers by value: executors need pandas, not this package.
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters = pd.Series(dtype="int64")
+        for batch in batches:
+            counts = batch["keyword"].value_counts()
+            counters = counters.add(counts, fill_value=0).astype("int64")
+            if len(counters) > m:
+                cut = counters.nlargest(m + 1).iloc[-1]
+                counters = counters - cut
+                counters = counters[counters > 0]
+        yield pd.DataFrame(
+            {"keyword": counters.index.astype(object), "c": counters.values.astype("int64")}
+        )
+
+    summaries = events.select("keyword").mapInPandas(fold, schema="keyword string, c bigint")
     return summaries.groupBy("keyword").agg(F.sum("c").cast("bigint").alias("est_count"))
 
 
