@@ -145,3 +145,28 @@ def test_detect_trends_is_the_batch_row_set_of_the_earliest_listed_request(spark
     got_df = detection.detect_trends(spark, data_dir(sf))
     assert got_df.columns == [c for c in cols if c != "request_id"]
     assert want and sorted(rows_of_spark(got_df)) == want
+
+
+def test_spelling_groups_fold_case_and_white_space(spark):
+    from trendspark.sources.ingest import spelling_groups
+
+    # made-up raw keywords: padded, non-breaking spaces, tabs, inner runs, case
+    raw = [
+        "Boxy Trench",
+        "boxy trench",
+        "boxy trench",
+        " boxy  trench ",
+        "boxy\ttrench",
+        "cape coat",
+        "  ",
+        None,
+        "Ribbed Tank",
+    ]
+    events = spark.createDataFrame([(k,) for k in raw], "keyword string")
+    got = {(r["key"], r["variant"]): (r["events"], r["variants"]) for r in spelling_groups(events).collect()}
+    assert got == {
+        ("boxy trench", "Boxy Trench"): (1, 4),
+        ("boxy trench", "boxy trench"): (2, 4),
+        ("boxy trench", " boxy  trench "): (1, 4),
+        ("boxy trench", "boxy\ttrench"): (1, 4),
+    }

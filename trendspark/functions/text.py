@@ -42,3 +42,9 @@ def signed_int(text: Column) -> Column:
 def digits_int(text: Column) -> Column:
     """Integer value of a plain ASCII digit string (no sign, no spaces), else null."""
     return F.when(text.rlike(DIGITS_PATTERN), text.try_cast("int"))
+
+
+def keyword_key(keyword: Column) -> Column:
+    """Case- and space-folded form of a keyword: trimmed, inner white space runs as one
+    space, lower case."""
+    return F.lower(F.regexp_replace(strip_ws(keyword), f"{_WS}+", " "))

@@ -220,3 +220,18 @@ select keyword, cur, prev,
   case when prev > 0 then cur::double / prev when cur > 0 then 'inf'::double else 1.0 end as ratio
 from s
 """
+
+
+def burst_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How annotators agree on each keyword's burst label (the truth of the sweeps)."""
+    return bursts.label_agreement(read_table(spark, data_dir, "burst_truth"))
+
+
+BURST_LABEL_AGREEMENT_SQL = """
+with v as (select distinct keyword, annotator, kind from burst_truth)
+select keyword, count(distinct annotator)::bigint as annotators,
+       count(*) filter (where kind = 'burst')::bigint as burst_votes,
+       count(*) filter (where kind = 'steady')::bigint as steady_votes,
+       count(*) filter (where kind = 'burst') = 0 or count(*) filter (where kind = 'steady') = 0 as agreed
+from v group by keyword
+"""

@@ -89,6 +89,24 @@ def truth_set(burst_truth: DataFrame) -> DataFrame:
     return burst_truth.where(F.col("kind") == "burst").select("keyword").distinct()
 
 
+def label_agreement(burst_truth: DataFrame) -> DataFrame:
+    """Per labelled keyword: annotators, burst and steady votes, and whether all agree.
+
+    Repeated (annotator, keyword, kind) rows count once.  ``agreed`` is false
+    when one annotator says burst and another steady: such keywords are in
+    the truth set (any burst label counts) but are the uncertain part of it.
+    """
+    votes = burst_truth.select("keyword", "annotator", "kind").distinct()
+    per_kw = votes.groupBy("keyword").agg(
+        F.count_distinct("annotator").cast("bigint").alias("annotators"),
+        F.count_if(F.col("kind") == "burst").cast("bigint").alias("burst_votes"),
+        F.count_if(F.col("kind") == "steady").cast("bigint").alias("steady_votes"),
+    )
+    return per_kw.withColumn(
+        "agreed", (F.col("burst_votes") == 0) | (F.col("steady_votes") == 0)
+    )
+
+
 GRID_LITERAL_ROWS = 4096
 
 

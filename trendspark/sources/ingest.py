@@ -14,10 +14,10 @@ and never deletes anything.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trendspark.functions.text import strip_ws
+from trendspark.functions.text import keyword_key, strip_ws
 
 NULL_KEYWORD = "null keyword"
 BLANK_KEYWORD = "blank keyword"
@@ -68,3 +68,22 @@ def ingest_events(raw: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     clean_t = write_once(clean, f"{out_dir}/events")
     bad_t = write_once(bad, f"{out_dir}/quarantine")
     return clean_t, bad_t
+
+
+def spelling_groups(events: DataFrame) -> DataFrame:
+    """Per folded keyword with two or more raw spellings: key, variant, events, variants.
+
+    Events are counted per (key, spelling) with a map-side partial aggregate,
+    so a hot keyword costs one row per partition; the number of spellings per
+    key is a window over those few count rows.
+    """
+    key = keyword_key(F.col("keyword"))
+    per_spelling = (
+        events.where(F.col("keyword").isNotNull())
+        .select(key.alias("key"), F.col("keyword").alias("variant"))
+        .where(F.col("key") != F.lit(""))
+        .groupBy("key", "variant")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("events"))
+    )
+    n = F.count(F.lit(1)).over(Window.partitionBy("key")).cast("bigint")
+    return per_spelling.withColumn("variants", n).where(F.col("variants") > 1)
