@@ -155,7 +155,7 @@ def test_spelling_groups_fold_case_and_white_space(spark):
         "Boxy Trench",
         "boxy trench",
         "boxy trench",
-        " boxy  trench ",
+        "\u00a0boxy  trench ",
         "boxy\ttrench",
         "cape coat",
         "  ",
@@ -167,6 +167,6 @@ def test_spelling_groups_fold_case_and_white_space(spark):
     assert got == {
         ("boxy trench", "Boxy Trench"): (1, 4),
         ("boxy trench", "boxy trench"): (2, 4),
-        ("boxy trench", " boxy  trench "): (1, 4),
+        ("boxy trench", "\u00a0boxy  trench "): (1, 4),
         ("boxy trench", "boxy\ttrench"): (1, 4),
     }
