@@ -170,3 +170,30 @@ def test_spelling_groups_fold_case_and_white_space(spark):
         ("boxy trench", "\u00a0boxy  trench "): (1, 4),
         ("boxy trench", "boxy\ttrench"): (1, 4),
     }
+
+
+def test_running_count_with_one_hot_cell_equals_brute_force(spark):
+    import random
+
+    from trendspark.operators.windows import running_keyword_count
+
+    rng = random.Random(7)
+    rows = []
+    for seq in range(900):
+        if seq % 3 == 0:
+            rows.append((seq, 5, "hot"))  # a third of all rows in one (keyword, tick) cell
+        else:
+            rows.append((seq, rng.randint(1, 12), rng.choice(["hot", "a", "b", None])))
+    events = spark.createDataFrame(rows, "seq bigint, ts bigint, keyword string").where(
+        "keyword is not null"
+    )
+    for W in (0, 1, 3):
+        got = {r["seq"]: r["count"] for r in running_keyword_count(events, W).collect()}
+        kept = [r for r in rows if r[2] is not None]
+        want = {
+            s: sum(1 for s2, t2, k2 in kept if k2 == k and t - W < t2 <= t and (t2, s2) <= (t, s))
+            if W > 0
+            else 0
+            for s, t, k in kept
+        }
+        assert got == want, W
