@@ -3,7 +3,8 @@
 Small inputs built here: window counts with expiry and W <= 0, top-k edge
 cases, strict burst thresholds, slopes, lifecycle rules, accessibility
 scores on the cut-offs (including a sum that lands a hair below 0.8), and
-the detection-quality sweep over injected bursts.
+the detection-quality sweep over injected bursts, and the first snapshot of
+the full per-snapshot trend report.
 """
 
 from __future__ import annotations
@@ -224,3 +225,47 @@ def test_sweep_over_injected_bursts(spark):
     for t in diff:
         want = (5, 0, 1.0, 0.0) if t <= 50 else (0, 0, 0.0, 0.0)
         assert got[("difference", t)] == want, t
+
+
+def test_first_snapshot_of_the_trend_report(spark):
+    """A week of counted rows expanded in order; report at the 200th event (W=2000, k=5)."""
+    from trendspark.operators.snapshots import snapshot_changes
+    from trendspark.plans.snapshot_report import snapshot_trend_rows
+
+    week1 = [
+        ("Y2K fashion", 2),
+        ("wide-leg jeans", 1),
+        ("cargo pants", 45),
+        ("skinny jeans", 80),
+        ("mom jeans", 20),
+        ("winter boots", 60),
+    ]
+    expanded = [kw for kw, n in week1 for _ in range(n)]
+    events = spark.createDataFrame(
+        [(i, 1, kw) for i, kw in enumerate(expanded)], "seq bigint, ts bigint, keyword string"
+    )
+    cols = (
+        "keyword string, wheelchair_friendly int, adaptive_wearability int, "
+        "size_inclusive int, sensory_friendly int, price_accessibility int"
+    )
+    factors = spark.createDataFrame(
+        [
+            ("Y2K fashion", 0, 2, 2, 0, 2),
+            ("wide-leg jeans", 1, 4, 4, 1, 3),
+            ("cargo pants", 1, 4, 3, 1, 4),
+            ("skinny jeans", 0, 2, 3, 0, 4),
+            ("mom jeans", 1, 4, 4, 1, 4),
+            ("winter boots", 0, 3, 3, 1, 3),
+        ],
+        cols,
+    )
+    report = snapshot_trend_rows(snapshot_changes(events, 2000, 200), factors, 5)
+    got = [tuple(r) for r in report.orderBy("snapshot_index", "rank").collect()]
+    assert got == [
+        (1, 1, 1, "mom jeans", 20, 20.0, "New", 0.8375, "Highly Accessible"),
+        (1, 1, 2, "cargo pants", 45, 45.0, "New", 0.775, "Moderately Accessible"),
+        (1, 1, 3, "winter boots", 53, 53.0, "New", 0.475, "Limited Accessibility"),
+        (1, 1, 4, "skinny jeans", 80, 80.0, "New", 0.3, "Limited Accessibility"),
+        # a score of exactly 2.0 is not above the threshold: reported as 0.0
+        (1, 1, 5, "Y2K fashion", 2, 0.0, "New", 0.1625, "Low Accessibility"),
+    ]
