@@ -2,9 +2,9 @@
 
 Small inputs built here: window counts with expiry and W <= 0, top-k edge
 cases, strict burst thresholds, slopes, lifecycle rules, accessibility
-scores on the cut-offs (including a sum that lands a hair below 0.8), and
-the detection-quality sweep over injected bursts, and the first snapshot of
-the full per-snapshot trend report.
+scores on the cut-offs (including a sum that lands a hair below 0.8), the
+detection-quality sweep over injected bursts, and the first snapshot of the
+full per-snapshot trend report.
 """
 
 from __future__ import annotations
