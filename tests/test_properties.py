@@ -39,6 +39,8 @@ def test_heavy_hitters_with_tiny_summary_stay_exact_bounded(spark):
     n = len(rows)
     assert 500 - n / 10 <= est["a"] <= 500
     assert 300 - n / 10 <= est["b"] <= 300
+    # the row without a keyword carries the number of rows summarised
+    assert est[None] == n
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])

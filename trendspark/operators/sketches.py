@@ -22,9 +22,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendspark.session import cut_lineage
+
 
 def misra_gries(events: DataFrame, m: int) -> DataFrame:
-    """keyword, est: summed per-partition summaries (each estimate undercounts by <= N/(m+1))."""
+    """keyword, est_count: summed per-partition summaries (each undercounts by <= N/(m+1)).
+
+    Also one row with a null keyword whose est_count is N, the number of rows
+    summarised (events must have no null keyword).
+    """
     if m < 1:
         raise ValueError("m must be at least 1")
 
@@ -32,16 +38,17 @@ def misra_gries(events: DataFrame, m: int) -> DataFrame:
     # workers by value: executors need pandas, not this package.
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="int64")
+        rows = 0
         for batch in batches:
+            rows += len(batch)
             counts = batch["keyword"].value_counts()
             counters = counters.add(counts, fill_value=0).astype("int64")
             if len(counters) > m:
                 cut = counters.nlargest(m + 1).iloc[-1]
                 counters = counters - cut
                 counters = counters[counters > 0]
-        yield pd.DataFrame(
-            {"keyword": counters.index.astype(object), "c": counters.values.astype("int64")}
-        )
+        keys = list(counters.index.astype(object)) + [None]
+        yield pd.DataFrame({"keyword": keys, "c": list(counters.values.astype("int64")) + [rows]})
 
     summaries = events.select("keyword").mapInPandas(fold, schema="keyword string, c bigint")
     return summaries.groupBy("keyword").agg(F.sum("c").cast("bigint").alias("est_count"))
@@ -62,9 +69,13 @@ def heavy_hitters(
     slack = min(error, report - floor)
     eps = slack / 2
     m = max(1, math.ceil(1 / eps) - 1)
-    n = events.count()
-    cut = (floor + (report - eps)) / 2 * n
-    est = misra_gries(events, m)
+    # one pass over the events: the summary (at most m rows per partition) also
+    # carries the row count, and is written once so N and the estimates agree
+    summary = cut_lineage(misra_gries(events.where(F.col("keyword").isNotNull()), m))
+    n = summary.where(F.col("keyword").isNull()).first()
+    total = int(n["est_count"]) if n is not None else 0
+    cut = (floor + (report - eps)) / 2 * total
+    est = summary.where(F.col("keyword").isNotNull())
     return est.where(F.col("est_count") >= F.lit(cut)).select("keyword", "est_count")
 
 
