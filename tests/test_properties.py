@@ -199,3 +199,34 @@ def test_running_count_with_one_hot_cell_equals_brute_force(spark):
             for s, t, k in kept
         }
         assert got == want, W
+
+
+def test_running_counts_with_prior_and_late_rows_equal_brute_force(spark):
+    import random
+
+    from trendspark.operators.windows import running_counts_with_prior
+
+    rng = random.Random(11)
+    # made-up arrivals: mostly ascending ticks, some late rows, one hot cell
+    rows, t = [], 10
+    for seq in range(600):
+        t += rng.choice([0, 0, 1])
+        ts = t - rng.randint(1, 6) if rng.random() < 0.1 else t
+        kw = "hot" if seq % 3 == 0 else rng.choice(["a", "b", "hot"])
+        rows.append((seq, kw, 50 if seq % 3 == 0 else ts))
+    cut = 300  # rows before it arrived in earlier batches
+    W = 6
+    earlier, batch = rows[:cut], rows[cut:]
+    prior_cells = {}
+    for _, kw, ts in earlier:
+        prior_cells[(kw, ts)] = prior_cells.get((kw, ts), 0) + 1
+    prior = spark.createDataFrame(
+        [(k, ts, n) for (k, ts), n in prior_cells.items()], "keyword string, ts bigint, n bigint"
+    )
+    events = spark.createDataFrame(batch, "seq bigint, keyword string, ts bigint")
+    got = {r["seq"]: r["count"] for r in running_counts_with_prior(events, prior, W).collect()}
+    want = {
+        s: sum(1 for s2, k2, t2 in rows if k2 == k and s2 <= s and t - W < t2 <= t)
+        for s, k, t in batch
+    }
+    assert got == want
