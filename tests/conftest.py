@@ -22,6 +22,7 @@ TABLES = (
     "burst_truth",
     "sweep_grid",
     "detect_requests",
+    "keyword_categories",
 )
 
 

@@ -15,7 +15,7 @@ from trendspark.streaming.daily_table import (
     DailyCountTable,
     arrival_batches,
     batch_rows,
-    merge_in_order,
+    merge_arrivals,
 )
 
 T0 = dt.datetime(2025, 3, 1, 12, 0, 0)
@@ -79,11 +79,11 @@ def test_rerun_and_restart_leave_the_table_unchanged(spark):
     root = fresh_dir(spark, "daily")
     table = DailyCountTable(spark, root)
     half = len(batches) // 2
-    merge_in_order(table, events, batches[:half], batches_per_merge=3)
-    # a new handle on the same folder resumes after the merged batches
+    table.merge(batch_rows(events), batches[:half])
+    # a new handle on the same folder resumes after the last merged day
     resumed = DailyCountTable(spark, root)
     assert resumed.merged_batches() == batches[:half]
-    final = merge_in_order(resumed, events, batches, batches_per_merge=5)
+    final = merge_arrivals(resumed, events)
     _, want = rows_of_duck(duck(sf), UPSERT_DAILY_COUNTS_SQL)
     assert sorted(rows_of_spark(final)) == sorted(want)
     # rerunning already merged batches writes nothing and changes nothing
@@ -91,7 +91,7 @@ def test_rerun_and_restart_leave_the_table_unchanged(spark):
     assert sorted(rows_of_spark(resumed.counts())) == sorted(want)
 
 
-def test_one_batch_per_merge_equals_grouped_merges(spark):
+def test_merging_day_by_day_equals_one_merge(spark):
     rows = [
         (1, 0, 0, "a"),
         (2, 60 * 24, 60 * 24, "a"),
@@ -101,9 +101,12 @@ def test_one_batch_per_merge_equals_grouped_merges(spark):
     ]
     df = _events(spark, rows)
     batches = arrival_batches(batch_rows(df))
-    one = merge_in_order(DailyCountTable(spark, fresh_dir(spark, "d1")), df, batches, 1)
-    many = merge_in_order(DailyCountTable(spark, fresh_dir(spark, "d2")), df, batches, 10)
-    assert sorted(rows_of_spark(one)) == sorted(rows_of_spark(many))
+    daily = DailyCountTable(spark, fresh_dir(spark, "d1"))
+    for batch in batches:
+        assert daily.merge(batch_rows(df), [batch])
+    one = daily.counts()
+    whole = merge_arrivals(DailyCountTable(spark, fresh_dir(spark, "d2")), df)
+    assert sorted(rows_of_spark(one)) == sorted(rows_of_spark(whole))
     got = {(r["day"], r["keyword"]): (r["count"], r["last_batch"]) for r in one.collect()}
     d = T0.date()
     assert got == {

@@ -29,18 +29,15 @@ def test_heavy_hitters_meet_their_bounds(spark, sf):
         assert abs(est - exact[k]) <= 0.0005 * n
 
 
-def test_heavy_hitters_with_tiny_summary_stay_exact_bounded(spark):
-    """A summary far smaller than the key count still keeps the error bound N/(m+1)."""
-    from trendspark.operators.sketches import misra_gries
+def test_heavy_hitters_among_more_keywords_than_are_tracked(spark):
+    """5,000 distinct keywords, of which the sketch tracks under 3,000."""
+    from trendspark.operators.sketches import heavy_hitters
 
-    rows = [("a",)] * 500 + [("b",)] * 300 + [(f"k{i}",) for i in range(400)]
+    rows = [("a",)] * 5000 + [("b",)] * 3000 + [(f"k{i}",) for i in range(5000)] + [(None,)] * 9
     df = spark.createDataFrame(rows, "keyword string").repartition(4)
-    est = {r["keyword"]: r["est_count"] for r in misra_gries(df, 9).collect()}
-    n = len(rows)
-    assert 500 - n / 10 <= est["a"] <= 500
-    assert 300 - n / 10 <= est["b"] <= 300
-    # the row without a keyword carries the number of rows summarised
-    assert est[None] == n
+    found = {r["keyword"]: r["est_count"] for r in heavy_hitters(df, 0.02, 0.01, 0.005).collect()}
+    assert found.keys() == {"a", "b"}
+    assert abs(found["a"] - 5000) <= 65 and abs(found["b"] - 3000) <= 65
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
@@ -93,8 +90,7 @@ def test_detection_documents_match_rows(spark, sf):
         assert len({b["keyword"] for b in doc["bursts"]}) == len(doc["bursts"])
 
 
-def test_sweep_counts_by_literal_grid_and_by_sort_agree(spark):
-    """Both ways of counting detections per threshold equal a brute-force count."""
+def test_sweep_counts_equal_brute_force(spark):
     from trendspark.operators import bursts as ob
 
     # made-up counts, with ties on scores and thresholds equal to scores
@@ -105,12 +101,7 @@ def test_sweep_counts_by_literal_grid_and_by_sort_agree(spark):
         ("difference", t) for t in (-5.0, 0.0, 1.0, 2.0, 3.0, 9.0)
     ]
     grid = spark.createDataFrame(grid_rows, "method string, threshold double")
-    scores = ob._method_scores(ob._marked(cur_prev, truth))
-    by_method = {}
-    for m, t in grid_rows:
-        by_method.setdefault(m, []).append(t)
-    lit = ob._sweep_counts_literal(scores, {m: sorted(v) for m, v in by_method.items()})
-    srt = ob._sweep_counts_sorted(scores, grid)
+    counted = ob._sweep_counts(ob._marked(cur_prev, truth), grid)
 
     def brute():
         out = set()
@@ -126,9 +117,7 @@ def test_sweep_counts_by_literal_grid_and_by_sort_agree(spark):
             out.add((m, t, tp, fp))
         return out
 
-    want = brute()
-    assert {tuple(r) for r in lit.collect()} == want
-    assert {tuple(r) for r in srt.collect()} == want
+    assert {tuple(r) for r in counted.collect()} == brute()
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])

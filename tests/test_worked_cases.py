@@ -1,23 +1,20 @@
-"""Worked cases of the core operators, each with its expected result.
-
-Small inputs built here: window counts with expiry and W <= 0, top-k edge
-cases, strict burst thresholds, slopes, lifecycle rules, accessibility
-scores on the cut-offs (including a sum that lands a hair below 0.8), the
-detection-quality sweep over injected bursts, and the first snapshot of the
-full per-snapshot trend report.
-"""
+"""Worked cases of the core operators: each input is built from the rule it checks."""
 
 from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
 
+from trendspark import config
 from trendspark.functions.lifecycle import lifecycle_label
 from trendspark.functions.scoring import accessibility_label, normalise
-from trendspark.operators import bursts, ranking, scoring, windows
+from trendspark.operators import bursts, counted, ranking, scoring, windows
 from trendspark.operators.series import least_squares_slope
 
-STREAM = [(1, "jeans"), (2, "tops"), (3, "jeans"), (4, "shoes"), (5, "tops")]
+FACTORS = (
+    "keyword string, wheelchair_friendly int, adaptive_wearability int, "
+    "size_inclusive int, sensory_friendly int, price_accessibility int"
+)
 
 
 def _events(spark, rows):
@@ -25,247 +22,150 @@ def _events(spark, rows):
     return spark.createDataFrame(data, "seq bigint, ts bigint, keyword string")
 
 
-def _counts(df, col="count"):
-    return {r["keyword"]: r[col] for r in df.collect()}
+def _counts(df):
+    return {r["keyword"]: r["count"] for r in df.collect()}
 
 
-@pytest.mark.parametrize(
-    "rows,W,T,want",
-    [
-        (STREAM, 3, 5, {"jeans": 1, "shoes": 1, "tops": 1}),
-        (STREAM, 10, 5, {"jeans": 2, "tops": 2, "shoes": 1}),
-        ([(1, "jeans"), (2, "tops"), (5, "shoes")], 2, 5, {"shoes": 1}),
-        ([(t, "jeans") for t in range(1, 5)], 10, 4, {"jeans": 4}),
-        ([(1, "jeans")], 0, 1, {}),
-        ([(1, "jeans")], -1, 1, {}),
-        ([(1, "jeans"), (4, "tops")], 2, 4, {"tops": 1}),
-    ],
-)
-def test_window_counts(spark, rows, W, T, want):
-    events = _events(spark, rows)
-    assert _counts(windows.window_counts_at(events, T, W)) == want
-    # at the end of the stream the running state holds the same counts
-    if T == max(t for t, _ in rows):
-        assert _counts(windows.final_window_counts(events, W)) == want
+@pytest.mark.parametrize("W", [-5, 0, 1, 7, 30, 31, 100])
+def test_a_window_holds_its_last_ticks(spark, W):
+    """One event of "even" or "odd" at each tick 1..30: the window at 30 holds ticks above 30 - W."""
+    events = _events(spark, [(t, "odd" if t % 2 else "even") for t in range(1, 31)])
+    held = [t for t in range(1, 31) if t > 30 - W] if W > 0 else []
+    want = {k: n for k, n in (("even", sum(t % 2 == 0 for t in held)), ("odd", sum(t % 2 for t in held))) if n}
+    assert _counts(windows.window_counts_at(events, 30, W)) == want
+    assert _counts(windows.final_window_counts(events, W)) == want
 
 
 def test_running_count_on_tied_ticks_counts_arrivals_only(spark):
-    events = _events(spark, [(1, "a"), (1, "b"), (1, "a")])
-    got = {r["seq"]: r["count"] for r in windows.running_keyword_count(events, 5).collect()}
-    assert got == {0: 1, 1: 1, 2: 2}
-
-
-def _freq(spark, pairs):
-    return spark.createDataFrame(pairs, "keyword string, count bigint")
-
-
-def test_top_k_order_and_ties(spark):
-    ten = [
-        ("wide-leg jeans", 78),
-        ("cargo pants", 45),
-        ("skinny jeans", 12),
-        ("Y2K fashion", 92),
-        ("mom jeans", 34),
-        ("baggy jeans", 67),
-        ("flared pants", 23),
-        ("corset top", 55),
-        ("low-rise jeans", 41),
-        ("oversized blazer", 38),
-    ]
-    top = [r["keyword"] for r in ranking.top_k(_freq(spark, ten), 5).orderBy("rank").collect()]
-    assert top == ["Y2K fashion", "wide-leg jeans", "baggy jeans", "corset top", "cargo pants"]
-    tied = [("gamma", 50), ("alpha", 50), ("delta", 30), ("beta", 50), ("epsilon", 30)]
-    top = [r["keyword"] for r in ranking.top_k(_freq(spark, tied), 3).orderBy("rank").collect()]
-    assert top == ["alpha", "beta", "gamma"]
+    events = _events(spark, [(9, "scarf"), (9, "scarf"), (9, "belt"), (9, "scarf"), (11, "scarf")])
+    got = {r["seq"]: r["count"] for r in windows.running_keyword_count(events, 2).collect()}
+    assert got == {0: 1, 1: 2, 2: 1, 3: 3, 4: 1}
 
 
-@pytest.mark.parametrize("k", [0, -1])
-def test_top_k_without_rows(spark, k):
-    assert ranking.top_k(_freq(spark, [("a", 5)]), k).count() == 0
+def _top(spark, pairs, k):
+    rows = ranking.top_k(spark.createDataFrame(pairs, "keyword string, count bigint"), k)
+    return [r["keyword"] for r in rows.orderBy("rank").collect()]
 
 
-def test_top_k_larger_than_input_and_empty_input(spark):
-    got = ranking.top_k(_freq(spark, [("a", 5), ("b", 3)]), 10).orderBy("rank").collect()
-    assert [r["keyword"] for r in got] == ["a", "b"]
-    assert ranking.top_k(_freq(spark, []), 3).count() == 0
+def test_top_k(spark):
+    """Keyword kNN has count NN * 7 % 31, so the order is known from the rule."""
+    pairs = [(f"k{i:02}", i * 7 % 31) for i in range(1, 31)]
+    by_count = [k for k, _ in sorted(pairs, key=lambda p: -p[1])]
+    for k in (1, 6, 30, 99):
+        assert _top(spark, pairs, k) == by_count[:k]
+    assert _top(spark, pairs, 0) == _top(spark, pairs, -3) == _top(spark, [], 4) == []
+    # of equal counts the smaller keyword comes first
+    assert _top(spark, [("mitten", 8), ("apron", 8), ("vest", 9), ("kilt", 8)], 3) == ["vest", "apron", "kilt"]
 
 
 def _cur_prev(spark, rows):
     return spark.createDataFrame(rows, "keyword string, cur bigint, prev bigint")
 
 
-def _bursting(df):
-    return [r["keyword"] for r in df.orderBy("rank").collect()]
-
-
-def test_ratio_bursts(spark):
-    cp = _cur_prev(spark, [("A", 50, 10), ("B", 22, 20)])
-    assert _bursting(bursts.detect_bursts(cp, "ratio", 2.0)) == ["A"]
-    cp = _cur_prev(spark, [("A", 10, 10), ("B", 30, 0)])  # B absent before
-    assert "B" in _bursting(bursts.detect_bursts(cp, "ratio", 2.0))
-    assert _bursting(bursts.detect_bursts(_cur_prev(spark, [("A", 0, 50)]), "ratio", 2.0)) == []
-    # the threshold is strict: a score of exactly 2.0 is not a burst
-    assert _bursting(bursts.detect_bursts(_cur_prev(spark, [("A", 20, 10)]), "ratio", 2.0)) == []
-
-
-def test_difference_bursts_and_cap(spark):
-    cp = _cur_prev(spark, [("A", 12, 10), ("B", 600, 500)])
-    assert _bursting(bursts.detect_bursts(cp, "difference", 50)) == ["B"]
-    cp = _cur_prev(spark, [("A", 50, 100)])
-    assert _bursting(bursts.detect_bursts(cp, "difference", 5)) == []
-    ten = _cur_prev(spark, [(f"k{i}", 100, 1) for i in range(10)])
-    assert bursts.detect_bursts(ten, "ratio", 2.0, top_k=3).count() == 3
+def test_burst_thresholds_are_strict(spark):
+    """prev = 7 throughout; cur runs through the threshold."""
+    rows = _cur_prev(spark, [(f"c{cur:02}", cur, 7) for cur in range(19, 24)])
+    names = lambda df: [r["keyword"] for r in df.orderBy("rank").collect()]
+    assert names(bursts.detect_bursts(rows, "ratio", 3.0)) == ["c23", "c22"]  # 21 / 7 is not above 3
+    assert names(bursts.detect_bursts(rows, "difference", 14)) == ["c23", "c22"]  # nor 21 - 7 above 14
+    assert names(bursts.detect_bursts(rows, "ratio", 1.0, top_k=2)) == ["c23", "c22"]
+    with pytest.raises(ValueError):
+        bursts.detect_bursts(rows, "median")
 
 
-def test_burst_scores_and_unknown_method(spark):
-    cp = _cur_prev(spark, [("a", 50, 10), ("b", 30, 0), ("c", 100, 40)])
-    ratio = {r["keyword"]: r["score"] for r in bursts.scored(cp, "ratio").collect()}
-    diff = {r["keyword"]: r["score"] for r in bursts.scored(cp, "difference").collect()}
-    assert ratio["a"] == 5.0 and ratio["b"] == 30.0 and diff["c"] == 60
-    with pytest.raises(ValueError):
-        bursts.detect_bursts(cp, "zscore")
+def test_burst_scores_without_previous_events(spark):
+    rows = _cur_prev(spark, [("new", 17, 0), ("gone", 0, 17)])
+    scores = {m: {r["keyword"]: r["score"] for r in bursts.scored(rows, m).collect()} for m in ("ratio", "difference")}
+    assert scores == {"ratio": {"new": 17.0, "gone": 0.0}, "difference": {"new": 17, "gone": -17}}
 
 
-@pytest.mark.parametrize(
-    "ys,want",
-    [([10, 20], 10.0), ([0, 5, 10, 15, 20], 5.0), ([30, 30, 30, 30], 0.0), ([42], 0.0)],
-)
-def test_slope(spark, ys, want):
-    pts = spark.createDataFrame([("s", i, y) for i, y in enumerate(ys)], "k string, x int, y int")
-    (row,) = least_squares_slope(pts, "k").collect()
-    assert row["slope"] == pytest.approx(want)
+@pytest.mark.parametrize("slope,start,n", [(3, 2, 6), (-4, 50, 9), (0, 13, 5), (0, 6, 1)])
+def test_slope_of_a_straight_line(spark, slope, start, n):
+    points = spark.createDataFrame([("s", i, start + slope * i) for i in range(n)], "k string, x int, y int")
+    assert least_squares_slope(points, "k").first()["slope"] == pytest.approx(slope)
 
 
 @pytest.mark.parametrize(
-    "prev,cur,burst,threshold,want",
+    "prev,cur,burst,want",
     [
-        (80, 12, 0.15, 2.0, "Fading"),
-        (50, 50, 1.1, 2.0, "Cyclical"),
-        (5, 92, 4.6, 2.0, "New"),
-        (20, 78, 1.5, 2.0, "New"),
-        (100, 5, 0.5, 2.0, "Fading"),
-        (30, 30, 0.8, 2.0, "Cyclical"),
-        (0, 30, 30.0, 2.0, "New"),
-        (30, 30, 1.5, 1.0, "New"),
-        (0, 0, 0.0, 2.0, "Fading"),
-        (10, 9, 0.9, 2.0, "Fading"),
-        (10, 13, 1.3, 2.0, "Cyclical"),
-        (10, 14, 1.4, 2.0, "New"),
-        (10, 11, 2.0, 2.0, "New"),
+        (0, 3, 0.0, "New"),  # nothing before
+        (0, 0, 0.0, "Fading"),  # nothing at all
+        (200, 520, 2.6, "New"),  # burst above the threshold
+        (200, 261, 1.0, "New"),  # more than 1.3 times
+        (200, 260, 1.0, "Cyclical"),  # exactly 1.3 times
+        (200, 200, 1.0, "Cyclical"),  # unchanged
+        (200, 199, 1.0, "Fading"),  # one less
     ],
 )
-def test_lifecycle_rules(spark, prev, cur, burst, threshold, want):
+def test_lifecycle_rules(spark, prev, cur, burst, want):
     df = spark.createDataFrame([(cur, prev, burst)], "cur bigint, prev bigint, b double")
-    label = lifecycle_label(F.col("cur"), F.col("prev"), F.col("b"), burst_threshold=threshold)
-    assert df.select(label).first()[0] == want
+    assert df.select(lifecycle_label(F.col("cur"), F.col("prev"), F.col("b"))).first()[0] == want
 
 
 def test_normalise_and_labels(spark):
-    df = spark.createDataFrame([(3,), (1,), (5,)], "v int")
-    assert [r[0] for r in df.select(normalise(F.col("v"), 1, 5)).collect()] == [0.5, 0.0, 1.0]
-    assert df.select(normalise(F.col("v"), 3, 3)).first()[0] == 1.0
-    scores = [0.90, 0.80, 0.799, 0.60, 0.40, 0.10]
-    sd = spark.createDataFrame([(s,) for s in scores], "s double")
-    labels = [r[0] for r in sd.select(accessibility_label(F.col("s"))).collect()]
-    assert labels == [
-        "Highly Accessible",
-        "Highly Accessible",
-        "Moderately Accessible",
-        "Moderately Accessible",
-        "Limited Accessibility",
-        "Low Accessibility",
-    ]
+    df = spark.createDataFrame([(v,) for v in range(2, 7)], "v int")
+    assert [r[0] for r in df.select(normalise(F.col("v"), 2, 6)).collect()] == [0.0, 0.25, 0.5, 0.75, 1.0]
+    cuts = (0.80, 0.55, 0.30)
+    labels = {}
+    for cut in cuts:
+        two = spark.createDataFrame([(cut,), (cut - 0.001,)], "s double")
+        labels[cut] = [r[0] for r in two.select(accessibility_label(F.col("s"))).collect()]
+    assert labels == {
+        0.80: ["Highly Accessible", "Moderately Accessible"],
+        0.55: ["Moderately Accessible", "Limited Accessibility"],
+        0.30: ["Limited Accessibility", "Low Accessibility"],
+    }
 
 
-def test_scores_of_known_keywords(spark):
-    cols = (
-        "keyword string, wheelchair_friendly int, adaptive_wearability int, "
-        "size_inclusive int, sensory_friendly int, price_accessibility int"
-    )
-    factors = spark.createDataFrame(
-        [
-            ("hoodie", 1, 5, 5, 1, 5),
-            ("wide-leg jeans", 1, 4, 4, 1, 3),
-            ("cargo pants", 1, 4, 3, 1, 4),
-            ("winter boots", 0, 3, 3, 1, 3),
-            ("corset top", 0, 1, 2, 0, 2),
-        ],
-        cols,
-    )
-    names = ["hoodie", "wide-leg jeans", "cargo pants", "winter boots", "corset top", "unknown"]
-    kws = spark.createDataFrame([(k,) for k in names], "keyword string")
-    got = {r["keyword"]: (r["s"], r["label"]) for r in scoring.score_keywords(kws, factors).collect()}
-    assert got["hoodie"] == (1.0, "Highly Accessible")
-    # the weighted sum is 0.7999999999999999: reported as 0.8, labelled one step lower
-    assert round(got["wide-leg jeans"][0], 4) == 0.8
-    assert got["wide-leg jeans"][1] == "Moderately Accessible"
-    assert round(got["cargo pants"][0], 4) == 0.775
-    assert got["winter boots"][1] == "Limited Accessibility"
-    assert round(got["corset top"][0], 4) == 0.1 and got["corset top"][1] == "Low Accessibility"
-    assert got["unknown"] == (0.0, "NO_DATA")
-
-
-def test_sweep_over_injected_bursts(spark):
-    rows = [(f"burst{i}", 60, 3) for i in range(5)] + [(f"bg{i}", 4, 3) for i in range(20)]
-    cp = _cur_prev(spark, rows)
-    truth = spark.createDataFrame([(f"burst{i}",) for i in range(5)], "keyword string")
-    ratio = [1.0, 1.5, 2.0, 2.5, 3.0, 4.0, 5.0, 7.0, 10.0]
-    diff = [5.0, 10.0, 15.0, 20.0, 30.0, 50.0, 75.0, 100.0, 150.0]
-    grid = spark.createDataFrame(
-        [("ratio", t) for t in ratio] + [("difference", t) for t in diff],
-        "method string, threshold double",
-    )
-    got = {
-        (r["method"], r["threshold"]): tuple(r)[2:]
-        for r in bursts.sweep_thresholds_clamped(cp, truth, grid).collect()
-    }
-    for t in ratio:
-        want = (5, 20, 1.0, 1.0) if t == 1.0 else (5, 0, 1.0, 0.0)
-        assert got[("ratio", t)] == want, t
-    for t in diff:
-        want = (5, 0, 1.0, 0.0) if t <= 50 else (0, 0, 0.0, 0.0)
-        assert got[("difference", t)] == want, t
+def test_scores_of_known_and_unknown_keywords(spark):
+    """Each keyword has all factors at one end, but for one; the score is that factor's weight."""
+    best, worst = (1, 5, 5, 1, 5), (0, 1, 1, 0, 1)
+    weights = (0.20, 0.25, 0.25, 0.15, 0.15)
+    rows = [(f"only{i}", *worst[:i], best[i], *worst[i + 1 :]) for i in range(5)]
+    factors = spark.createDataFrame([*rows, ("all", *best), ("none", *worst)], FACTORS)
+    keywords = spark.createDataFrame([(r[0],) for r in rows] + [("all",), ("none",), ("poncho",)], "keyword string")
+    got = {r["keyword"]: (round(r["s"], 4), r["label"]) for r in scoring.score_keywords(keywords, factors).collect()}
+    assert [got[f"only{i}"][0] for i in range(5)] == list(weights)
+    assert got["all"][0] == 1.0 and got["none"][0] == 0.0
+    assert got["poncho"] == (0.0, config.NO_DATA)
+    # a caller may give unknown keywords a score and label of their own
+    neutral = scoring.score_keywords(keywords, factors, missing_score=0.5, missing_label="unrated")
+    assert {r["keyword"]: (r["s"], r["label"]) for r in neutral.collect()}["poncho"] == (0.5, "unrated")
+
+
+def test_sweep_over_a_large_grid(spark):
+    """Keyword i has ratio i; a threshold t is exceeded by the keywords above it, of which even ones are true."""
+    n = 6000
+    rows = _cur_prev(spark, [(f"k{i}", i, 1) for i in range(1, 41)])
+    truth = spark.createDataFrame([(f"k{i}",) for i in range(2, 41, 2)], "keyword string")
+    thresholds = [50 * i / n for i in range(n)]
+    grid = spark.createDataFrame([("ratio", t) for t in thresholds], "method string, threshold double")
+    got = {r["threshold"]: tuple(r)[2:4] for r in bursts.sweep_thresholds_clamped(rows, truth, grid).collect()}
+    above = lambda t, odd: sum(i > t and i % 2 == odd for i in range(1, 41))
+    assert got == {t: (above(t, 0), above(t, 1)) for t in thresholds}
+
+
+def test_copies_of_one_large_count_spread_over_partitions(spark):
+    events = _events(spark, [(1, "cape"), (200, "cape")])
+    weeks = spark.createDataFrame([(1, "shawl", 60_000)], "week bigint, keyword string, cnt bigint")
+    merged = counted.merge_streams(events, weeks, 168)
+    assert merged.agg(F.count_distinct("position"), F.min("position"), F.max("position")).first()[0] == 60_002
+    shares = merged.where("keyword = 'shawl'").groupBy(F.spark_partition_id()).count().collect()
+    assert len(shares) >= 4
 
 
 def test_first_snapshot_of_the_trend_report(spark):
-    """A week of counted rows expanded in order; report at the 200th event (W=2000, k=5)."""
+    """Twelve events at tick 3; the report follows the eleventh: counts 5, 4 and 2."""
     from trendspark.operators.snapshots import snapshot_changes
     from trendspark.plans.snapshot_report import snapshot_trend_rows
 
-    week1 = [
-        ("Y2K fashion", 2),
-        ("wide-leg jeans", 1),
-        ("cargo pants", 45),
-        ("skinny jeans", 80),
-        ("mom jeans", 20),
-        ("winter boots", 60),
-    ]
-    expanded = [kw for kw, n in week1 for _ in range(n)]
-    events = spark.createDataFrame(
-        [(i, 1, kw) for i, kw in enumerate(expanded)], "seq bigint, ts bigint, keyword string"
-    )
-    cols = (
-        "keyword string, wheelchair_friendly int, adaptive_wearability int, "
-        "size_inclusive int, sensory_friendly int, price_accessibility int"
-    )
-    factors = spark.createDataFrame(
-        [
-            ("Y2K fashion", 0, 2, 2, 0, 2),
-            ("wide-leg jeans", 1, 4, 4, 1, 3),
-            ("cargo pants", 1, 4, 3, 1, 4),
-            ("skinny jeans", 0, 2, 3, 0, 4),
-            ("mom jeans", 1, 4, 4, 1, 4),
-            ("winter boots", 0, 3, 3, 1, 3),
-        ],
-        cols,
-    )
-    report = snapshot_trend_rows(snapshot_changes(events, 2000, 200), factors, 5)
+    events = _events(spark, [(3, k) for k in "fez fez fez clog clog fez clog fez muff clog muff muff".split()])
+    factors = spark.createDataFrame([("fez", 0, 1, 1, 0, 1), ("clog", 1, 5, 5, 1, 5)], FACTORS)
+    report = snapshot_trend_rows(snapshot_changes(events, 50, 10), factors, 3)
     got = [tuple(r) for r in report.orderBy("snapshot_index", "rank").collect()]
     assert got == [
-        (1, 1, 1, "mom jeans", 20, 20.0, "New", 0.8375, "Highly Accessible"),
-        (1, 1, 2, "cargo pants", 45, 45.0, "New", 0.775, "Moderately Accessible"),
-        (1, 1, 3, "winter boots", 53, 53.0, "New", 0.475, "Limited Accessibility"),
-        (1, 1, 4, "skinny jeans", 80, 80.0, "New", 0.3, "Limited Accessibility"),
-        # a score of exactly 2.0 is not above the threshold: reported as 0.0
-        (1, 1, 5, "Y2K fashion", 2, 0.0, "New", 0.1625, "Low Accessibility"),
+        (3, 1, 1, "clog", 4, 4.0, "New", 1.0, "Highly Accessible"),
+        (3, 1, 2, "fez", 5, 5.0, "New", 0.0, "Low Accessibility"),
+        # a ratio of exactly 2.0 is no burst
+        (3, 1, 3, "muff", 2, 0.0, "New", 0.0, "NO_DATA"),
     ]

@@ -17,6 +17,7 @@ from trendspark.functions.bursts import (
     resolve_threshold,
     score_by_method,
 )
+from trendspark.operators.joins import bounded_broadcast
 from trendspark.operators.ordering import rank_by, top_k_rows
 from trendspark.session import cut_lineage
 
@@ -107,9 +108,6 @@ def label_agreement(burst_truth: DataFrame) -> DataFrame:
     )
 
 
-GRID_LITERAL_ROWS = 4096
-
-
 def _marked(cur_prev: DataFrame, truth: DataFrame) -> DataFrame:
     """Scored keywords and truth keywords in one table, written once.
 
@@ -153,118 +151,47 @@ def _outcomes(flag: Column) -> list[Column]:
     ]
 
 
-def _sweep_counts_literal(scores: DataFrame, grid_rows: dict[str, list[float]]) -> DataFrame:
-    """Counts for a small grid given as sorted thresholds per method.
+def _sweep_counts(marked: DataFrame, grid: DataFrame) -> DataFrame:
+    """Per grid row: detections (score > threshold) in truth and outside truth.
 
-    A score exceeds exactly the first ``j`` sorted thresholds of its method;
-    ``j`` is a JVM-side expression over a literal array, so every row is
-    counted map-side into (method, j) cells.  TP/FP at threshold i are the
-    sums over cells with j > i: a suffix sum over at most |grid| + 1 cells.
+    No keyword is paired with a threshold.  Scores are counted map-side, one row
+    per distinct (method, score).  Each method's thresholds form one sorted
+    array; a score exceeds exactly the first ``j`` of them.  The counts at
+    threshold i are then the sums over all cells with j > i, of which there are
+    no more than thresholds.  Grid rows without detections get zeros.
     """
-    spark = scores.sparkSession
-    j = None
-    for m, ts in grid_rows.items():
-        arr = F.array(*[F.lit(float(t)) for t in ts])
-        above = F.size(F.filter(arr, lambda t: t < F.col("score")))
-        j = (F.when if j is None else j.when)(F.col("method") == F.lit(m), above)
-    if j is None:
-        return spark.createDataFrame(
-            [], "method string, threshold double, true_positives bigint, false_positives bigint"
-        )
-    cells = scores.where(F.col("method").isin(list(grid_rows))).select(
-        "method", j.alias("j"), "in_truth"
+    per_score = (
+        _method_scores(marked).groupBy("method", "score").agg(*_outcomes(F.col("in_truth")))
     )
-    per_cell = cells.groupBy("method", "j").agg(*_outcomes(F.col("in_truth")))
-    idx = spark.createDataFrame(
-        [(m, float(t), i) for m, ts in grid_rows.items() for i, t in enumerate(ts)],
-        "method string, threshold double, i int",
-    )
-    # every j = i + 1 present (zeros where no score landed), then suffix sums over j
-    dense = per_cell.unionByName(
-        idx.select(
-            "method",
-            (F.col("i") + 1).alias("j"),
-            F.lit(0).cast("bigint").alias("tp"),
-            F.lit(0).cast("bigint").alias("fp"),
-        )
-    ).groupBy("method", "j").agg(F.sum("tp").alias("tp"), F.sum("fp").alias("fp"))
-    w = (
-        Window.partitionBy("method")
-        .orderBy(F.col("j").desc())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sorted_grid = grid.groupBy("method").agg(
+        F.array_sort(F.collect_set("threshold")).alias("thresholds")
     )
-    suffix = dense.select(
-        "method",
-        (F.col("j") - 1).alias("i"),
-        F.sum("tp").over(w).cast("bigint").alias("true_positives"),
-        F.sum("fp").over(w).cast("bigint").alias("false_positives"),
+    above = F.size(F.filter("thresholds", lambda t: t < F.col("score")))
+    reached = per_score.join(bounded_broadcast(sorted_grid), "method").select(
+        "method", above.alias("j"), "tp", "fp"
     )
-    return idx.join(suffix, ["method", "i"]).select(
-        "method", "threshold", "true_positives", "false_positives"
+    thresholds = sorted_grid.select("method", F.posexplode("thresholds").alias("i", "threshold"))
+    zero = F.lit(0).cast("bigint")
+    every = thresholds.select(
+        "method", (F.col("i") + 1).alias("j"), zero.alias("tp"), zero.alias("fp")
     )
-
-
-def _sweep_counts_sorted(scores: DataFrame, grid: DataFrame) -> DataFrame:
-    """Counts for a grid of any size: one sort of scores and thresholds per method.
-
-    Scores are first reduced to one row per distinct (method, score).  In
-    descending value order, with a threshold placed before equal scores, the
-    running sums at a threshold row count exactly the scores above it.
-    """
-    per_score = scores.groupBy("method", "score").agg(*_outcomes(F.col("in_truth")))
-    rows = per_score.select(
-        "method", F.col("score").alias("v"), F.lit(1).alias("kind"), "tp", "fp"
-    ).unionByName(
-        grid.select(
-            "method",
-            F.col("threshold").alias("v"),
-            F.lit(0).alias("kind"),
-            F.lit(0).cast("bigint").alias("tp"),
-            F.lit(0).cast("bigint").alias("fp"),
-        ).distinct()
+    cells = reached.unionByName(every).groupBy("method", "j").agg(
+        F.sum("tp").alias("tp"), F.sum("fp").alias("fp")
     )
-    w = (
+    down = (
         Window.partitionBy("method")
-        .orderBy(F.col("v").desc(), F.col("kind").asc())
+        .orderBy(F.col("j").desc())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    run = rows.select(
+    counted = cells.select(
         "method",
-        "v",
-        "kind",
-        F.sum("tp").over(w).alias("true_positives"),
-        F.sum("fp").over(w).alias("false_positives"),
-    )
-    return run.where(F.col("kind") == 0).select(
-        "method",
-        F.col("v").alias("threshold"),
-        F.col("true_positives").cast("bigint"),
-        F.col("false_positives").cast("bigint"),
+        (F.col("j") - 1).alias("i"),
+        F.sum("tp").over(down).cast("bigint").alias("true_positives"),
+        F.sum("fp").over(down).cast("bigint").alias("false_positives"),
     )
-
-
-def _sweep_counts(marked: DataFrame, grid: DataFrame) -> DataFrame:
-    """Per grid row: detections (score > threshold) in truth and outside truth.
-
-    No keyword is paired with a threshold.  A grid of checked small size is
-    applied as literal arrays (fully map-side); a larger one goes through
-    one sort per method.  Grid rows without detections get zeros.
-    """
-    scores = _method_scores(marked)
-    distinct = grid.select("method", "threshold").distinct()
-    small = distinct.limit(GRID_LITERAL_ROWS + 1).collect()
-    if len(small) <= GRID_LITERAL_ROWS:
-        by_method: dict[str, list[float]] = {}
-        for r in small:
-            by_method.setdefault(r["method"], []).append(float(r["threshold"]))
-        counted = _sweep_counts_literal(
-            scores, {m: sorted(ts) for m, ts in by_method.items()}
-        )
-    else:
-        counted = _sweep_counts_sorted(scores, grid)
     return (
         grid.select("method", "threshold")
-        .join(counted, ["method", "threshold"], "left")
+        .join(thresholds.join(counted, ["method", "i"]).drop("i"), ["method", "threshold"], "left")
         .fillna(0, ["true_positives", "false_positives"])
     )
 
@@ -344,8 +271,40 @@ def confusion_sets(
     )
 
 
-def score_grid_method(cur_prev: DataFrame, method_col: str = "method") -> DataFrame:
-    """Score each row by the method named in one of its columns."""
-    return cur_prev.withColumn(
-        "score", score_by_method(F.col(method_col), F.col("cur"), F.col("prev"))
+def burst_episodes(daily: DataFrame, days: int = 7, threshold: float = 2.0) -> DataFrame:
+    """Longest runs of burst days per keyword, from counts (keyword, day, n).
+
+    A day bursts if the ``days`` up to it hold more than ``threshold`` times the
+    events of the ``days`` before those.  Each count is added to the days whose
+    windows hold it, so days without events are covered as well.  Only days
+    with both windows inside the data are judged.
+    """
+    n, ago = F.col("n"), F.col("ago")
+    reached = daily.select(
+        "keyword", "day", "n", F.explode(F.sequence(F.lit(0), F.lit(2 * days - 1))).alias("ago")
+    )
+    scored = (
+        reached.groupBy("keyword", F.date_add("day", ago).alias("day"))
+        .agg(
+            F.sum(F.when(ago < days, n).otherwise(0)).alias("cur"),
+            F.sum(F.when(ago >= days, n).otherwise(0)).alias("prev"),
+            F.sum(F.when(ago == 0, n).otherwise(0)).alias("own"),
+        )
+        .withColumn("score", F.col("cur") / F.greatest("prev", F.lit(1)))
+        .where(F.col("score") > threshold)
+    )
+    span = daily.agg(F.date_add(F.min("day"), 2 * days - 1).alias("from"), F.max("day").alias("to"))
+    scored = scored.join(F.broadcast(span), F.col("day").between(F.col("from"), F.col("to")))
+    nth = F.row_number().over(Window.partitionBy("keyword").orderBy("day"))
+    return (
+        scored.withColumn("run", F.date_sub("day", nth))
+        .groupBy("keyword", "run")
+        .agg(
+            F.min("day").alias("start_day"),
+            F.max("day").alias("end_day"),
+            F.min_by("day", F.struct(-F.col("score"), "day")).alias("peak_day"),
+            F.max("score").alias("peak_score"),
+            F.sum("own").alias("events"),
+        )
+        .drop("run")
     )

@@ -1,7 +1,7 @@
 """Half-versus-half trend detection for keyword lists, many requests at once.
 
 For every request the keyword list is merged into one event stream: a
-keyword with a monthly file contributes its pseudo-clock events ("Real CSV"),
+keyword whose monthly file has a valid value contributes its pseudo-clock events ("Real CSV"),
 any other keyword the stream events whose keyword matches it ignoring case
 ("Synthetic").  The stream is ordered by tick; on equal ticks real events come
 before synthetic ones, then the list order of the keyword decides.  The first
@@ -29,6 +29,7 @@ from trendspark.functions.lifecycle import lifecycle_label
 from trendspark.functions.text import keyword_slug
 from trendspark.operators.requests import request_items, resolved_parameters
 from trendspark.operators.scoring import detection_defaults, score_keywords
+from trendspark.session import cut_lineage
 from trendspark.sources import trend_lines as tl
 
 DEFAULT_K = 5
@@ -65,7 +66,7 @@ def kept_items(requests: DataFrame) -> DataFrame:
 
 
 def _sources(items: DataFrame, lines: DataFrame) -> DataFrame:
-    files = lines.select("file_name").distinct()
+    files = tl.valid_lines(lines).select("file_name").distinct()
     slugged = items.withColumn("file_name", keyword_slug(F.col("keyword")))
     real = slugged.join(files, "file_name", "left_semi").withColumn("src", F.lit(0))
     synthetic = slugged.join(files, "file_name", "left_anti").withColumn("src", F.lit(1))
@@ -75,10 +76,10 @@ def _sources(items: DataFrame, lines: DataFrame) -> DataFrame:
 def _cells(sources: DataFrame, lines: DataFrame, events: DataFrame) -> DataFrame:
     """request_id, item_no, keyword, src, ts, n."""
     real = sources.where(F.col("src") == 0)
-    pseudo = (
-        tl.pseudo_clock(tl.valid_lines(lines))
-        .groupBy("file_name", "ts")
-        .agg(F.count(F.lit(1)).alias("n"))
+    asked = lines.join(real.select("file_name").distinct(), "file_name", "left_semi")
+    # the clock gives every event its own tick
+    pseudo = tl.pseudo_clock(tl.valid_lines(asked)).select(
+        "file_name", "ts", F.lit(1).cast("bigint").alias("n")
     )
     real_cells = real.join(pseudo, "file_name").select(
         "request_id", "item_no", "keyword", "src", "ts", "n"
@@ -172,8 +173,8 @@ def detect(
         F.least(F.coalesce(F.col("k"), F.lit(DEFAULT_K)), F.col("n_items")).cast("int").alias("k"),
         F.transform("_kw", lambda s: s["keyword"]).alias("keywords"),
     )
-    sources = _sources(items, lines)
-    cells = _cells(sources, lines, events)
+    sources = cut_lineage(_sources(items, lines))
+    cells = cut_lineage(_cells(sources, lines, events))
     counts, totals = _half_counts(cells, params.select("request_id", "window"))
     params = params.join(totals, "request_id", "left").withColumn(
         "total_events", F.coalesce(F.col("total_events"), F.lit(0)).cast("bigint")

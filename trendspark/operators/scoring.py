@@ -25,6 +25,12 @@ def factor_table(factor_scores: DataFrame) -> DataFrame:
     return factor_scores.where(F.col("keyword") != F.lit(DOC_ROW))
 
 
+def score_factors(factors: DataFrame) -> DataFrame:
+    """keyword, ``s`` (unrounded score) and ``label`` of every row of the factor table."""
+    scored = factors.withColumn("s", accessibility_score())
+    return scored.select("keyword", "s", accessibility_label(F.col("s")).alias("label"))
+
+
 def score_keywords(
     keywords: DataFrame,
     factors: DataFrame,

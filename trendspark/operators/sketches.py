@@ -1,57 +1,19 @@
 """Approximate aggregates: heavy hitters with a count-error bound, distinct counts per day.
 
-Heavy hitters use mergeable Misra-Gries summaries.  Every partition folds its
-Arrow batches into a summary of at most ``m`` counters (exact batch counts
-merged into the running summary; when it grows past ``m``, the (m+1)-th
-largest counter is subtracted from all and non-positive ones dropped).  The
-summaries of all partitions are then added up by a Spark ``groupBy``.  Each
-estimate is an undercount by at most N / (m + 1), N being the rows counted,
-and the shuffle carries at most ``m`` rows per partition whatever the data
-size or skew.  The per-partition fold is the only Python step (``mapInPandas``),
-because Spark has no built-in heavy-hitter summary.
-
-Distinct keywords per day use Spark's HyperLogLog++ ``approx_count_distinct``.
+Both use Spark's own sketches, which combine map-side: frequent items
+(``approx_top_k``) and HyperLogLog++ (``approx_count_distinct``).
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendspark.session import cut_lineage
-
-
-def misra_gries(events: DataFrame, m: int) -> DataFrame:
-    """keyword, est_count: summed per-partition summaries (each undercounts by <= N/(m+1)).
-
-    Also one row with a null keyword whose est_count is N, the number of rows
-    summarised (events must have no null keyword).
-    """
-    if m < 1:
-        raise ValueError("m must be at least 1")
-
-    # Defined here, not at module level, so that it is shipped to the Python
-    # workers by value: executors need pandas, not this package.
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            counts = batch["keyword"].value_counts()
-            counters = counters.add(counts, fill_value=0).astype("int64")
-            if len(counters) > m:
-                cut = counters.nlargest(m + 1).iloc[-1]
-                counters = counters - cut
-                counters = counters[counters > 0]
-        keys = list(counters.index.astype(object)) + [None]
-        yield pd.DataFrame({"keyword": keys, "c": list(counters.values.astype("int64")) + [rows]})
-
-    summaries = events.select("keyword").mapInPandas(fold, schema="keyword string, c bigint")
-    return summaries.groupBy("keyword").agg(F.sum("c").cast("bigint").alias("est_count"))
+#: The frequent-items sketch errs by at most this many rows per row counted and item tracked.
+SKETCH_ERROR = 3.5
+MOST_TRACKED = 1_000_000
 
 
 def heavy_hitters(
@@ -60,23 +22,24 @@ def heavy_hitters(
     """Keywords with est_count, containing every keyword with true count >= report*N,
     none below floor*N, each est within error*N.
 
-    The summary size is chosen so that the undercount bound N/(m+1) is a
-    quarter of the gap left by the three limits; rows are kept when the
-    estimate reaches the middle of the admissible band.
+    The sketch tracks so many keywords that it errs by a quarter of the gap left
+    by the three limits; rows are kept when the estimate reaches the middle of
+    the admissible band.
     """
-    if not 0 <= floor < report:
-        raise ValueError("need 0 <= floor < report")
-    slack = min(error, report - floor)
-    eps = slack / 2
-    m = max(1, math.ceil(1 / eps) - 1)
-    # one pass over the events: the summary (at most m rows per partition) also
-    # carries the row count, and is written once so N and the estimates agree
-    summary = cut_lineage(misra_gries(events.where(F.col("keyword").isNotNull()), m))
-    n = summary.where(F.col("keyword").isNull()).first()
-    total = int(n["est_count"]) if n is not None else 0
-    cut = (floor + (report - eps)) / 2 * total
-    est = summary.where(F.col("keyword").isNotNull())
-    return est.where(F.col("est_count") >= F.lit(cut)).select("keyword", "est_count")
+    if not 0 < floor < report:
+        raise ValueError("need 0 < floor < report")
+    wanted = math.ceil(1 / floor)
+    tracked = max(wanted, math.ceil(4 * SKETCH_ERROR / min(error, report - floor)))
+    if tracked > MOST_TRACKED:
+        raise ValueError("the limits are too close together for the sketch")
+    top = events.where(F.col("keyword").isNotNull()).agg(
+        F.expr(f"approx_top_k(keyword, {wanted}, {tracked})").alias("top"), F.count("*").alias("n")
+    )
+    return (
+        top.select("n", F.explode("top").alias("t"))
+        .where(F.col("t.count") >= F.col("n") * F.lit((floor + report) / 2))
+        .select(F.col("t.item").alias("keyword"), F.col("t.count").cast("bigint").alias("est_count"))
+    )
 
 
 def distinct_per_day(events: DataFrame, rsd: float = 0.01) -> DataFrame:

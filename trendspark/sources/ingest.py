@@ -7,13 +7,15 @@ usable rows one per event_id is kept, the one with the smallest seq.  The
 choice is a ``min_by`` aggregate keyed by event_id, planned with map-side
 partial aggregation, so copies are removed before most of the shuffle.
 
-Tables are written once: a folder holding a finished table (``_SUCCESS``) is
-read back, not rewritten, so a rerun on the same input yields the same table
-and never deletes anything.
+Each load writes a new version of both tables: what was there, plus the new
+rows.  A rerun on the same input yields the same tables, and nothing is deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -46,28 +48,45 @@ def first_deliveries(good: DataFrame) -> DataFrame:
     return kept.select("event_id", *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+def finished_versions(spark: SparkSession, root: str) -> list[str]:
+    """Paths of the finished versions (folders v<number>-<id>) under ``root``, oldest first."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    paths = [str(st.getPath().toString()) for st in fs.listStatus(folder)]
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return sorted(p for p in paths if "/v" in p and fs.exists(done(f"{p}/_SUCCESS")))
+
 
+def add_rows(new: DataFrame, root: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Write ``merge`` of the table at ``root`` and the new rows as its next version; read it.
 
-def write_once(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` unless a finished table is already there; read it."""
-    spark = df.sparkSession
-    if not _exists(spark, f"{path}/_SUCCESS"):
-        df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    Older versions stay as they are, so readers are not disturbed and a run that
+    dies half way leaves the table at its last finished version.
+    """
+    spark = new.sparkSession
+    versions = finished_versions(spark, root)
+    if versions:
+        new = spark.read.schema(new.schema).parquet(versions[-1]).unionByName(new)
+    path = f"{root}/v{len(versions):09d}-{uuid.uuid4().hex[:8]}"
+    merge(new).write.mode("errorifexists").parquet(path)
+    return spark.read.schema(new.schema).parquet(path)
 
 
 def ingest_events(raw: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Write the clean event table and the quarantine table under ``out_dir``; return both."""
+    """Add raw events to the clean table and the quarantine table under ``out_dir``; return both.
+
+    Loading the same rows again leaves both tables as they are.
+    """
     good, bad = split_events(raw)
-    clean = first_deliveries(good).select(*EVENT_COLUMNS)
-    clean_t = write_once(clean, f"{out_dir}/events")
-    bad_t = write_once(bad, f"{out_dir}/quarantine")
-    return clean_t, bad_t
+    clean = add_rows(
+        good.select(*EVENT_COLUMNS),
+        f"{out_dir}/events",
+        lambda rows: first_deliveries(rows).select(*EVENT_COLUMNS),
+    )
+    quarantined = add_rows(bad, f"{out_dir}/quarantine", lambda rows: rows.dropDuplicates(["seq"]))
+    return clean, quarantined
 
 
 def spelling_groups(events: DataFrame) -> DataFrame:

@@ -76,6 +76,10 @@ DETECT_REQUESTS = T.StructType(
     ]
 )
 
+KEYWORD_CATEGORIES = T.StructType(
+    [T.StructField("keyword", T.StringType()), T.StructField("category", T.StringType())]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "keyword_events": KEYWORD_EVENTS,
     "trend_lines": TREND_LINES,
@@ -84,6 +88,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "burst_truth": BURST_TRUTH,
     "sweep_grid": SWEEP_GRID,
     "detect_requests": DETECT_REQUESTS,
+    "keyword_categories": KEYWORD_CATEGORIES,
 }
 
 

@@ -1,22 +1,15 @@
 """A table of event counts per (day, keyword), maintained by merging arrival batches.
 
-Each batch is one UTC arrival date.  Merging a batch adds its events to the
-row of (UTC date of event time, keyword), creating the row when missing, and
-sets ``last_batch`` to the batch date when it is later than the stored one.
-Because counts add and ``last_batch`` is a maximum, merging several pending
-batches in one step gives the same table as merging them one by one, so a run
-merges ``batches_per_merge`` consecutive batches per table version.
-
-Storage: every merge writes a new version folder under the table root,
-
-    v000000000007-<id>/counts    the whole (day, keyword, count, last_batch) table
-    v000000000007-<id>/batches   every batch date merged so far
-
-``batches`` is written last; a version without ``batches/_SUCCESS`` never
-finished and is ignored, so a run that dies half way is simply redone from
-the previous version.  A batch already listed is skipped: rerunning it leaves
-the table unchanged.  Each version is read back from files, so lineage never
-grows across merges.  Nothing is deleted.
+Each batch is one UTC arrival date.  It adds its events to the row of (UTC date
+of event time, keyword), creating the row when missing, and sets ``last_batch``
+to the batch date when that is later.
+
+Storage: a merge writes only what its batches change, as rows (day, keyword,
+count, batch) in a folder of its own.  Readers add these changes up.  Nearly all
+events arrive on their own day, so all changes together are hardly larger than
+the table, and no merge rewrites old days.  A folder without ``_SUCCESS`` never
+finished and is ignored; its batches are merged again by the next run.  A batch
+that is already in a finished folder is skipped.  Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -26,17 +19,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-COUNTS = T.StructType(
-    [
-        T.StructField("day", T.DateType()),
-        T.StructField("keyword", T.StringType()),
-        T.StructField("count", T.LongType()),
-        T.StructField("last_batch", T.DateType()),
-    ]
-)
-BATCHES = T.StructType([T.StructField("batch", T.DateType())])
+CHANGES = "day date, keyword string, count bigint, batch date"
 
 
 def utc_date(ts: F.Column) -> F.Column:
@@ -44,82 +28,46 @@ def utc_date(ts: F.Column) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 class DailyCountTable:
-    """Versioned (day, keyword) -> count table with the log of merged arrival batches."""
+    """(day, keyword) -> count and last_batch, as the sum of every merged batch's changes."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _latest(self) -> tuple[int, str] | None:
-        fs, root = _fs(self.spark, self.root)
-        if not fs.exists(root):
-            return None
-        best: tuple[int, str] | None = None
-        Path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        for st in fs.listStatus(root):
-            name = st.getPath().getName()
-            if not (st.isDirectory() and name.startswith("v")):
-                continue
-            path = st.getPath().toString()
-            if not fs.exists(Path(path + "/batches/_SUCCESS")):
-                continue
-            n = int(name[1:].split("-", 1)[0])
-            if best is None or (n, path) > best:
-                best = (n, path)
-        return best
+    def changes(self) -> DataFrame:
+        """What each merged batch changed: day, keyword, count, batch."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        fs = path(self.root).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        merges = fs.listStatus(path(self.root)) if fs.exists(path(self.root)) else []
+        folders = [m.getPath().toString() for m in merges]
+        done = sorted(f for f in folders if fs.exists(path(f"{f}/_SUCCESS")))
+        if not done:
+            return self.spark.createDataFrame([], CHANGES)
+        return self.spark.read.schema(CHANGES).parquet(*done)
 
     def counts(self) -> DataFrame:
-        latest = self._latest()
-        if latest is None:
-            return self.spark.createDataFrame([], COUNTS)
-        return self.spark.read.schema(COUNTS).parquet(f"{latest[1]}/counts")
+        """The table: day, keyword, count, last_batch."""
+        return self.changes().groupBy("day", "keyword").agg(
+            F.sum("count").cast("bigint").alias("count"), F.max("batch").alias("last_batch")
+        )
 
     def merged_batches(self) -> list[dt.date]:
-        """Batch dates already merged (one row per arrival day: small)."""
-        latest = self._latest()
-        if latest is None:
-            return []
-        rows = self.spark.read.schema(BATCHES).parquet(f"{latest[1]}/batches").collect()
-        return sorted(r[0] for r in rows)
+        """Batch dates already merged (one per arrival day: small)."""
+        return sorted(r[0] for r in self.changes().select("batch").distinct().collect())
 
     def merge(self, rows: DataFrame, batches: list[dt.date]) -> bool:
         """Merge the given batches of ``rows`` (day, keyword, batch); skip merged ones.
 
-        Returns whether a new version was written.
+        Returns whether anything was written.
         """
-        done = set(self.merged_batches())
-        pending = sorted(b for b in set(batches) if b not in done)
+        pending = sorted(set(batches) - set(self.merged_batches()))
         if not pending:
             return False
-        latest = self._latest()
-        version = 0 if latest is None else latest[0] + 1
-        delta = (
-            rows.where(F.col("batch").isin(pending))
-            .groupBy("day", "keyword")
-            .agg(F.count(F.lit(1)).alias("add"), F.max("batch").alias("batch"))
-        )
-        old = self.counts()
-        merged = old.join(delta, ["day", "keyword"], "full_outer").select(
-            "day",
-            "keyword",
-            (F.coalesce(F.col("count"), F.lit(0)) + F.coalesce(F.col("add"), F.lit(0)))
-            .cast("bigint")
-            .alias("count"),
-            F.greatest(F.col("last_batch"), F.col("batch")).alias("last_batch"),
+        added = rows.where(F.col("batch").isin(pending)).groupBy("day", "keyword", "batch").count()
+        added.select("day", "keyword", "count", "batch").write.mode("errorifexists").parquet(
+            f"{self.root}/merge-{uuid.uuid4().hex}"
         )
-        target = f"{self.root}/v{version:012d}-{uuid.uuid4().hex[:8]}"
-        merged.write.mode("errorifexists").parquet(f"{target}/counts")
-        all_batches = sorted(done | set(pending))
-        self.spark.createDataFrame([(b,) for b in all_batches], BATCHES).coalesce(1).write.mode(
-            "errorifexists"
-        ).parquet(f"{target}/batches")
         return True
 
 
@@ -137,27 +85,16 @@ def arrival_batches(rows: DataFrame) -> list[dt.date]:
     return sorted(r[0] for r in rows.select("batch").distinct().collect())
 
 
-def _day_start(d: dt.date) -> F.Column:
-    epoch = (d - dt.date(1970, 1, 1)).days * 86400
-    return F.timestamp_seconds(F.lit(epoch))
+def merge_arrivals(table: DailyCountTable, events: DataFrame) -> DataFrame:
+    """Merge every arrival day of ``events`` that the table lacks; return the table.
 
-
-def merge_in_order(
-    table: DailyCountTable, events: DataFrame, batches: list[dt.date], batches_per_merge: int = 31
-) -> DataFrame:
-    """Merge the arrival ``batches`` of ``events`` in date order; return the table.
-
-    Each version takes ``batches_per_merge`` consecutive batches; its events
-    are selected by an arrival_time range that reaches the Parquet scan.
+    A daily run reads only the days after the last merged one: the range on
+    arrival_time reaches the Parquet scan.
     """
-    if batches_per_merge <= 0:
-        raise ValueError("batches_per_merge must be positive")
-    ordered = sorted(batches)
-    for i in range(0, len(ordered), batches_per_merge):
-        chunk = ordered[i : i + batches_per_merge]
-        arrived = events.where(
-            (F.col("arrival_time") >= _day_start(chunk[0]))
-            & (F.col("arrival_time") < _day_start(chunk[-1] + dt.timedelta(days=1)))
-        )
-        table.merge(batch_rows(arrived), chunk)
+    merged = table.merged_batches()
+    if merged:
+        start = (merged[-1] - dt.date(1970, 1, 1)).days * 86400
+        events = events.where(F.col("arrival_time") >= F.timestamp_seconds(F.lit(start)))
+    rows = batch_rows(events)
+    table.merge(rows, arrival_batches(rows))
     return table.counts()
