@@ -7,12 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trendspark.operators.lateness import late_events
 from trendspark.session import fresh_dir
 from trendspark.sources.tables import keyword_events
-from trendspark.streaming.daily_table import (
-    DailyCountTable,
-    arrival_batches,
-    batch_rows,
-    merge_in_order,
-)
+from trendspark.streaming.daily_table import DailyCountTable, merge_arrivals
 
 LATE_DELAY_SECONDS = 3600
 
@@ -36,9 +31,8 @@ from m where high is not null and event_time < high - interval 1 hour
 
 def upsert_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every arrival day's events into a fresh per-(day, keyword) count table."""
-    events = keyword_events(spark, data_dir)
     table = DailyCountTable(spark, fresh_dir(spark, "daily-counts"))
-    return merge_in_order(table, events, arrival_batches(batch_rows(events)))
+    return merge_arrivals(table, keyword_events(spark, data_dir))
 
 
 UPSERT_DAILY_COUNTS_SQL = """

@@ -13,6 +13,7 @@ from trendspark import config
 from trendspark.functions import bursts as bf
 from trendspark.functions import lifecycle as lf
 from trendspark.operators import bursts
+from trendspark.session import cut_lineage
 from trendspark.sources.tables import counted_events, read_table
 
 CONFUSION_THRESHOLD = 3.0
@@ -235,3 +236,26 @@ select keyword, count(distinct annotator)::bigint as annotators,
        count(*) filter (where kind = 'burst') = 0 or count(*) filter (where kind = 'steady') = 0 as agreed
 from v group by keyword
 """
+
+
+def burst_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each keyword's bursts began, peaked and ended: weeks against the week before."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("event_time") / 86400).cast("int"))
+    daily = counted_events(spark, data_dir).groupBy("keyword", day.alias("day")).agg(F.count("*").alias("n"))
+    return bursts.burst_episodes(cut_lineage(daily))
+
+
+BURST_EPISODES_SQL = """
+with d as (select keyword, (event_time at time zone 'UTC')::date as day, count(*) as n
+           from keyword_events where keyword is not null group by all),
+b as (select min(day) + 13 as lo, max(day) as hi from d),
+x as (select keyword, day + o::int as day, case when o < 7 then n else 0 end as c,
+        case when o >= 7 then n else 0 end as p, case when o = 0 then n else 0 end as own
+      from d, range(14) t(o)),
+s as (select keyword, day, sum(c) / greatest(sum(p), 1) as score, sum(own) as own
+      from x, b where day between lo and hi group by keyword, day),
+g as (select *, day - row_number() over (partition by keyword order by day)::int as run from s where score > 2.0)
+select keyword, min(day) as start_day, max(day) as end_day, first(day order by score desc, day) as peak_day,
+       max(score) as peak_score, sum(own)::bigint as events
+from g group by keyword, run
+"""

@@ -57,7 +57,7 @@ it as (select request_id, row_number() over (partition by request_id order by p)
 ki as (select request_id, lower(keyword) as lk, arg_min(keyword, item_no) as keyword, min(item_no) as item_no
        from it group by request_id, lower(keyword)),
 sr as (select ki.*, replace(replace(lower(keyword), ' ', '_'), '-', '_') || '.csv' as slug,
-         (replace(replace(lower(keyword), ' ', '_'), '-', '_') || '.csv') in (select file_name from trend_lines) as real
+         (replace(replace(lower(keyword), ' ', '_'), '-', '_') || '.csv') in (select file_name from pe) as real
        from ki),
 nk as (select request_id, count(*) as n_items from ki group by request_id),
 pr as (select r.request_id,

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from trendspark.functions.text import keyword_slug as slug_of
+from trendspark.functions.text import signed_int, split_items
 from trendspark.operators import requests as rq
-from trendspark.sources.tables import keyword_events, read_table
+from trendspark.sources.tables import counted_events, keyword_events, read_table
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +76,51 @@ t as (select regexp_replace(unnest(string_split(keywords, ',')), '^[\\s\\xa0]+|[
 i as (select distinct lower(k) as k from t where k <> '')
 select seq, keyword, ts from keyword_events where lower(keyword) in (select k from i)
 """
+
+
+def request_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every requested keyword: requests, the source that answers it, and its events."""
+    asked = read_table(spark, data_dir, "detect_requests").select(
+        "request_id", F.explode(F.array_distinct(split_items(F.col("keywords")))).alias("keyword")
+    )
+    items = asked.groupBy("keyword").agg(F.count_distinct("request_id").alias("requests"))
+    items = items.withColumn("file_name", slug_of(F.col("keyword")))
+    items = items.withColumn("folded", F.lower("keyword"))
+    value = signed_int(F.col("c2"))
+    files = (
+        read_table(spark, data_dir, "trend_lines")
+        .where((F.col("line_no") > 1) & value.isNotNull())
+        .groupBy("file_name")
+        .agg(F.sum(F.greatest(value, F.lit(1)).cast("long")).alias("real"))
+    )
+    stream = (
+        counted_events(spark, data_dir)
+        .groupBy(F.lower("keyword").alias("folded"))
+        .agg(F.count("*").alias("streamed"))
+    )
+    source = (
+        F.when(F.col("real").isNotNull(), "Real CSV")
+        .when(F.col("streamed").isNotNull(), "Synthetic")
+        .otherwise("None")
+    )
+    return items.join(files, "file_name", "left").join(stream, "folded", "left").select(
+        "keyword",
+        "requests",
+        source.alias("data_source"),
+        F.coalesce("real", "streamed", F.lit(0)).cast("long").alias("events"),
+    )
+
+
+REQUEST_SOURCE_COVERAGE_SQL = """
+with i as (select request_id, regexp_replace(unnest(string_split(keywords, ',')),
+             '^[\\s\\xa0]+|[\\s\\xa0]+$', '', 'g') as keyword from detect_requests),
+r as (select keyword, count(distinct request_id) as requests from i where keyword <> '' group by keyword),
+f as (select file_name, sum(greatest(regexp_extract(c2, '[+-]?[0-9]+')::int, 1))::bigint as n from trend_lines
+      where line_no > 1 and regexp_matches(c2, '^[\\s\\xa0]*[+-]?[0-9]+[\\s\\xa0]*$') group by file_name),
+e as (select lower(keyword) as k, count(*) as n from keyword_events where keyword is not null group by 1)
+select r.keyword, requests,
+  case when f.n is not null then 'Real CSV' when e.n is not null then 'Synthetic' else 'None' end as data_source,
+  coalesce(f.n, e.n, 0) as events
+from r left join f on f.file_name = replace(replace(lower(r.keyword), ' ', '_'), '-', '_') || '.csv'
+  left join e on e.k = lower(r.keyword)
+"""

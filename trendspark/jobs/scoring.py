@@ -42,8 +42,7 @@ def _factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accessibility_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score and label of every keyword of the factor table."""
-    f = _factors(spark, data_dir)
-    out = scoring.score_keywords(f.select("keyword"), f)
+    out = scoring.score_factors(_factors(spark, data_dir))
     return out.select("keyword", F.round("s", 4).alias("score"), "label")
 
 
