@@ -20,9 +20,8 @@ from trendspark.functions.lifecycle import trend_label
 from trendspark.operators import scoring, snapshots
 
 
-def snapshot_trend_rows(snaps: snapshots.Snapshots, factors: DataFrame, k: int) -> DataFrame:
-    """The report rows: top-k by frequency, then ranked by accessibility score."""
-    top = snapshots.top_k_live(snaps, k).withColumnRenamed("rank", "cur_rank")
+def trend_columns(top: DataFrame, factors: DataFrame) -> DataFrame:
+    """Add burst_score, trend, ``s``, label and accessibility_score to top keywords (keyword, cur, prev)."""
     b = bf.ratio_score(F.col("cur"), F.col("prev"))
     top = top.select(
         "*",
@@ -31,9 +30,14 @@ def snapshot_trend_rows(snaps: snapshots.Snapshots, factors: DataFrame, k: int)
         .alias("burst_score"),
         trend_label(F.col("cur"), F.col("prev")).alias("trend"),
     )
-    scored = scoring.score_keywords(top, factors)
+    return scoring.score_keywords(top, factors).withColumn("accessibility_score", F.round("s", 4))
+
+
+def snapshot_trend_rows(snaps: snapshots.Snapshots, factors: DataFrame, k: int) -> DataFrame:
+    """The report rows: top-k by frequency, then ranked by accessibility score."""
+    top = snapshots.top_k_live(snaps, k).withColumnRenamed("rank", "cur_rank")
     ranked = snapshots.rank_within_snapshot(
-        scored, [F.col("s").desc(), F.col("cur_rank").asc()], "rank"
+        trend_columns(top, factors), [F.col("s").desc(), F.col("cur_rank").asc()], "rank"
     )
     return ranked.select(
         "step",
@@ -43,6 +47,6 @@ def snapshot_trend_rows(snaps: snapshots.Snapshots, factors: DataFrame, k: int)
         F.col("cur").alias("frequency"),
         "burst_score",
         F.col("trend").alias("label"),
-        F.round("s", 4).alias("accessibility_score"),
+        "accessibility_score",
         F.col("label").alias("accessibility_label"),
     )
