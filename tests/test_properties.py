@@ -190,7 +190,8 @@ def test_running_count_with_one_hot_cell_equals_brute_force(spark):
         assert got == want, W
 
 
-def test_running_counts_with_prior_and_late_rows_equal_brute_force(spark):
+@pytest.mark.parametrize("seq_block", [1, 40, 1024])
+def test_running_counts_with_prior_and_late_rows_equal_brute_force(spark, seq_block):
     import random
 
     from trendspark.operators.windows import running_counts_with_prior
@@ -213,7 +214,7 @@ def test_running_counts_with_prior_and_late_rows_equal_brute_force(spark):
         [(k, ts, n) for (k, ts), n in prior_cells.items()], "keyword string, ts bigint, n bigint"
     )
     events = spark.createDataFrame(batch, "seq bigint, keyword string, ts bigint")
-    got = {r["seq"]: r["count"] for r in running_counts_with_prior(events, prior, W).collect()}
+    got = {r["seq"]: r["count"] for r in running_counts_with_prior(events, prior, W, seq_block).collect()}
     want = {
         s: sum(1 for s2, k2, t2 in rows if k2 == k and s2 <= s and t - W < t2 <= t)
         for s, k, t in batch
