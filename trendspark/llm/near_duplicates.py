@@ -6,19 +6,21 @@ shingles is at least the threshold.  The steps:
 1. Equal texts collapse into one node, so copies are never compared.
 2. Each node gets a MinHash signature, cut into bands.  Nodes that agree on a
    band share a bucket; bands and rows follow from the wanted recall.
-3. A bucket does not pair all its members.  It compares each with its pivot,
-   the member that meets most others over all bands, on the full shingle sets.
-4. Members of one pivot's family that are unlike the pivot may still be alike.
-   Where they are, they share minimums in which both depart from the pivot.
-   Those shared departures form new buckets, which are treated in the same way.
+3. Each node gets one home: a block of bounded size within its largest bucket.
+   Two blocks meet if any bucket has members of both.
+4. Where blocks meet, one task compares all their members on the full shingle
+   sets.  A pair of texts meets once, as each text has one home.  The task
+   returns the number of links of each text and a spanning tree, not the pairs.
 5. Linked nodes form classes (connected components).
 
-The rows made grow with the number of texts, not with the square of a group.
+All pairs of a group are compared, but only inside tasks.  The rows made grow
+with the texts times the blocks that their group fills.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,10 @@ from pyspark.sql import functions as F
 from trendspark.session import cut_lineage
 
 SPACES = "[\\x20\\x09-\\x0D]+"
+#: What a text adds to its block besides its shingles; this bounds the number of short texts.
+TEXT_WEIGHT = 100
+#: Shingles that are compared at once.
+COLUMNS = 4096
 
 
 def bands_for(threshold: float, recall: float, most_hashes: int = 96) -> tuple[int, int]:
@@ -73,7 +79,7 @@ def shingles(words: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def signatures(nodes: DataFrame, size: int, hashes: int, seed: int) -> DataFrame:
-    """(key, signature): for each hash function the least value over the text's shingles."""
+    """(key, signature, weight): the least value of each hash function over the text's shingles, and its size."""
     random = np.random.default_rng(seed)
     factors = random.integers(1, 2**63, hashes, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -89,9 +95,10 @@ def signatures(nodes: DataFrame, size: int, hashes: int, seed: int) -> DataFrame
                     least[:, k] = top.astype(np.uint32).view(np.int32)
                 values = pa.array(least.ravel())
                 rows = pa.ListArray.from_arrays(np.arange(part.num_rows + 1, dtype=np.int32) * hashes, values)
-                yield pa.RecordBatch.from_arrays([part.column("key"), rows], ["key", "signature"])
+                weights = pa.array(counts + TEXT_WEIGHT)
+                yield pa.RecordBatch.from_arrays([part.column("key"), rows, weights], ["key", "signature", "weight"])
 
-    return nodes.mapInArrow(work, "key binary, signature array<int>")
+    return nodes.mapInArrow(work, "key binary, signature array<int>, weight long")
 
 
 def shingle_sets(nodes: DataFrame, size: int) -> DataFrame:
@@ -110,49 +117,101 @@ def shingle_sets(nodes: DataFrame, size: int) -> DataFrame:
     return nodes.mapInArrow(work, "key binary, shingles array<bigint>")
 
 
-def pairs_with_pivots(members: DataFrame) -> DataFrame:
-    """(a, b): every member (bucket, key) with its bucket's pivot, each pair once.
+def meetings(members: DataFrame, block_weight: int) -> DataFrame:
+    """(one, two, home, key): the texts to compare where the blocks one and two meet.
 
-    The pivot is the member that meets most others over all buckets; of equals,
-    the one with the greatest key.
+    ``members`` has the columns bucket, key and weight.  A text's home is a
+    block of its largest bucket, so similar texts mostly share theirs.
     """
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    shared = cut_lineage(members.join(sizes, "bucket"))
-    met = shared.groupBy("key").agg(F.sum("size").alias("met"))
-    ranked = shared.join(met, "key")
-    pivots = ranked.groupBy("bucket").agg(F.max(F.struct("met", "key"))["key"].alias("b"))
-    return shared.join(pivots, "bucket").where("key != b").select(F.col("key").alias("a"), "b").distinct()
-
-
-def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """(a, b, similarity) on the full shingle sets."""
-    one = sets.select(F.col("key").alias("a"), F.col("shingles").alias("of_a"))
-    two = sets.select(F.col("key").alias("b"), F.col("shingles").alias("of_b"))
-    both = F.size(F.array_intersect("of_a", "of_b"))
-    return (
-        pairs.join(one, "a")
-        .join(two, "b")
-        .select("a", "b", (both / (F.size("of_a") + F.size("of_b") - both)).alias("similarity"))
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), F.sum("weight").alias("total")).where("size > 1")
+    shared = cut_lineage(members.drop("weight").join(sizes, "bucket"))
+    largest = shared.groupBy("key").agg(F.max(F.struct("size", "bucket", "total")).alias("of"))
+    block = F.pmod(F.xxhash64("key"), F.ceil(F.col("of.total") / block_weight))
+    homes = largest.select("key", F.xxhash64("of.bucket", block).alias("home"))
+    placed = shared.select("bucket", "key").join(homes, "key")
+    beside = placed.select("bucket", F.col("home").alias("other")).distinct()
+    met = placed.join(beside, "bucket").select(
+        F.least("home", "other").alias("one"), F.greatest("home", "other").alias("two"), "home", "key"
     )
-
-
-def departures(compared: DataFrame, signs: DataFrame, threshold: float) -> DataFrame:
-    """Buckets (bucket, key) of family members that differ from their pivot in the same way.
-
-    Only families with a member unlike the pivot are looked at.
+    met = cut_lineage(met.distinct())
+    several = met.groupBy("one", "two").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    return met.join(several, ["one", "two"])
+
+
+def alike(sets: list[np.ndarray], first: np.ndarray, second: np.ndarray, threshold: float) -> np.ndarray:
+    """Which sets resemble each other, of all pairs between ``first`` and ``second`` (positions)."""
+    sizes = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, column, having = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = having > 1
+    owner, column = owner[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(first), len(second)), np.float32)
+    for start in range(0, int(shared.sum()), COLUMNS):
+        low, high = np.searchsorted(column, (start, start + COLUMNS))
+        holds = np.zeros((len(sets), min(COLUMNS, int(shared.sum()) - start)), np.float32)
+        holds[owner[low:high], column[low:high] - start] = 1
+        common += holds[first] @ holds[second].T
+    common = common.astype(np.float64)
+    near = np.zeros((len(sets), len(sets)), bool)
+    near[np.ix_(first, second)] = common / (sizes[first][:, None] + sizes[second] - common) >= threshold
+    near |= near.T
+    np.fill_diagonal(near, False)
+    return near
+
+
+def spanning_roots(near: np.ndarray) -> np.ndarray:
+    """For each node the first node that it is linked to, directly or through others."""
+    root = np.full(len(near), -1)
+    for start in range(len(near)):
+        front = np.array([start] if root[start] < 0 else [], np.int64)
+        while len(front):
+            root[front] = start
+            front = np.flatnonzero(near[front].any(axis=0) & (root < 0))
+    return root
+
+
+def links_within(met: DataFrame, threshold: float) -> DataFrame:
+    """(key, root, links) of each text with links, per meeting.
+
+    ``met`` has the columns one, two, home, key and shingles.  Texts with the
+    same root are in one class.
     """
-    unlike = compared.where(F.col("similarity") < threshold).select("b").distinct()
-    family = compared.join(unlike, "b").select("a", "b")
-    own = signs.select(F.col("key").alias("a"), F.col("signature").alias("of_a"))
-    pivot = signs.select(F.col("key").alias("b"), F.col("signature").alias("of_b"))
-    zipped = F.arrays_zip("of_a", "of_b")
-    return (
-        family.join(own, "a")
-        .join(pivot, "b")
-        .select("a", "b", F.posexplode(zipped).alias("row", "least"))
-        .where("least.of_a != least.of_b")
-        .select(F.xxhash64("b", "row", "least.of_a").alias("bucket"), F.col("a").alias("key"))
-    )
+
+    def links(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(held).combine_chunks()
+        one, two, home = (rows.column(c).to_numpy() for c in ("one", "two", "home"))
+        flat = rows.column("shingles").combine_chunks()
+        lengths = np.asarray(flat.value_lengths())
+        sets = np.split(np.asarray(flat.flatten()), np.cumsum(lengths)[:-1])
+        near = alike(sets, np.flatnonzero(home == one), np.flatnonzero(home == two), threshold)
+        degree = near.sum(axis=1)
+        linked = np.flatnonzero(degree)
+        keys = rows.column("key").combine_chunks()
+        roots = keys.take(pa.array(spanning_roots(near)[linked]))
+        return pa.RecordBatch.from_arrays(
+            [keys.take(pa.array(linked)), roots, pa.array(degree[linked])], ["key", "root", "links"]
+        )
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        last = None
+        for batch in batches:
+            one, two = batch.column("one").to_numpy(), batch.column("two").to_numpy()
+            changes = np.flatnonzero((one[1:] != one[:-1]) | (two[1:] != two[:-1])) + 1
+            cuts = [0, *changes, len(one)] if len(one) else []
+            for start, end in zip(cuts, cuts[1:], strict=False):
+                if held and last != (one[start], two[start]):
+                    yield links(held)
+                    held = []
+                held.append(batch.slice(start, end - start))
+                last = (one[start], two[start])
+        if held:
+            yield links(held)
+
+    dealt = met.repartition("one", "two").sortWithinPartitions("one", "two")
+    return dealt.mapInArrow(work, "key binary, root binary, links long")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -183,6 +242,7 @@ def text_classes(
     size: int = 5,
     recall: float = 0.998,
     seed: int = 7,
+    block_weight: int = 250_000,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -190,32 +250,27 @@ def text_classes(
 
     ``first_id`` is the least id with that text, ``links`` the number of other
     texts it was found similar to, and ``class`` the key that names its class.
+    ``block_weight`` bounds the shingles that one side of a comparison holds.
     """
     bands, rows = bands_for(threshold, recall)
     keyed = docs.select(
         text_key(text_col).alias("key"), F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")
     )
     signs = signatures(keyed.select("key", word_hashes("text").alias("words")), size, bands * rows, seed)
-    signs = cut_lineage(signs.groupBy("key").agg(F.first("signature").alias("signature")))
+    signs = cut_lineage(signs.dropDuplicates(["key"]))
     copies = keyed.groupBy("key").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
 
     band = lambda k: F.xxhash64(k, F.slice("signature", k * rows + 1, rows))
-    members = signs.select("key", F.explode(F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), band)).alias("bucket"))
-    pairs = cut_lineage(pairs_with_pivots(members))
-    met = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
+    buckets = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), band)
+    met = cut_lineage(meetings(signs.select("key", "weight", F.explode(buckets).alias("bucket")), block_weight))
     # one document stands for each text: its least id
-    chosen = copies.join(met, "key").select("key", F.coalesce("first_id", F.lit(-1)).alias("id"))
+    chosen = copies.join(met, "key", "left_semi").select("key", F.coalesce("first_id", F.lit(-1)).alias("id"))
     chosen = keyed.withColumn("id", F.coalesce("id", F.lit(-1))).join(chosen, ["key", "id"], "left_semi")
     sets = shingle_sets(chosen.select("key", word_hashes("text").alias("words")), size)
-    sets = cut_lineage(sets.dropDuplicates(["key"]))
-
-    compared = cut_lineage(compare(pairs, sets))
-    again = pairs_with_pivots(departures(compared, signs, threshold))
-    again = again.join(pairs, ["a", "b"], "left_anti")
-    links = compared.union(compare(again, sets)).where(F.col("similarity") >= threshold)
-    links = cut_lineage(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    degree = links.select(F.col("a").alias("key")).union(links.select("b")).groupBy("key").agg(F.count("*").alias("links"))
-    linked = components(links).join(degree, "key")
+    found = cut_lineage(links_within(met.join(sets.dropDuplicates(["key"]), "key"), threshold))
+    degree = found.groupBy("key").agg(F.sum("links").alias("links"))
+    tree = found.where("key != root").select(F.col("key").alias("a"), F.col("root").alias("b"))
+    linked = components(tree).join(degree, "key")
     return copies.join(linked, "key", "left").select(
         "key", "first_id", "copies", F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("class", "key").alias("class")
     )
@@ -226,7 +281,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     ``class_id`` is the least id in the row's class, ``n_copies`` the number of
     other rows with the same text, and ``n_links`` those plus the similar texts
-    that the search linked to this one.  Null texts count as empty, and texts
+    that the search found.  Null texts count as empty, and texts
     without words are alike.  Repeated rows are copies of each other.  Null ids
     are kept; a class has a null ``class_id`` only if all its ids are null.
     Other columns are ignored.  See ``text_classes`` for the options.
