@@ -6,6 +6,9 @@ string near a sensitive word is compressed together with the text around it,
 by a zstandard compressor primed with a dictionary of common identifiers.  The
 bytes it adds, against compressing that text alone, are its novelty.  Names,
 words and paths add little; random strings cost nearly their full entropy.
+
+A secret may fill several lines, as private keys do.  Strings that follow a
+secret with only white space between belong to it if they are novel too.
 """
 
 from __future__ import annotations
@@ -42,6 +45,13 @@ SENSITIVE_WORDS = (
 )
 SENSITIVE = re.compile("|".join(SENSITIVE_WORDS))
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+#: The short last line of a wrapped secret: before the closing line of a key, or alone and no plain word.
+LAST_LINE = re.compile(
+    r"[ \t]*\r?\n[ \t]*(?:[A-Za-z0-9+/_=]{1,15}(?=\s+-----END)"
+    r"|(?=[A-Za-z_]*(?:[0-9+/=]|[a-z][A-Z]))[A-Za-z0-9+/_=]{1,15}(?=[ \t]*(?:[\r\n]|\Z)))"
+)
+#: Shorter secrets are not wrapped, so the next line is no part of them.
+LEAST_WRAPPED = 48
 
 #: Identifiers and phrases of everyday code, which prime the compressor.
 IDENTIFIERS = """
@@ -97,6 +107,18 @@ def primed_dictionary(words: str) -> zstandard.ZstdCompressionDict:
     return zstandard.train_dictionary(4 * len(words), samples, level=19)
 
 
+def chains(text: str) -> Iterator[list[tuple[int, int]]]:
+    """Candidates (start, end) in order, those with only white space between them together."""
+    chain: list[tuple[int, int]] = []
+    for m in CANDIDATE.finditer(text):
+        if chain and not text[chain[-1][1] : m.start()].isspace():
+            yield chain
+            chain = []
+        chain.append(m.span())
+    if chain:
+        yield chain
+
+
 class NoveltyMeter:
     """Measures how many compressed bytes a string adds to its surroundings."""
 
@@ -106,8 +128,13 @@ class NoveltyMeter:
             level=19, dict_data=primed_dictionary(rule.dictionary), write_content_size=False
         )
 
-    def added(self, text: str, start: int, end: int) -> int:
-        around = text[max(0, start - self.rule.context) : start] + text[end : end + self.rule.context]
+    def added(self, text: str, start: int, end: int, outer: tuple[int, int]) -> int:
+        """Bytes that text[start:end] adds to what surrounds ``outer``, the chain that it is part of.
+
+        Other lines of the same secret would make it look familiar.
+        """
+        first, last = outer
+        around = text[max(0, first - self.rule.context) : first] + text[last : last + self.rule.context]
         with_it, without = (
             self.compressor.compress(s.encode("utf-8", "replace"))
             for s in (around + text[start:end], around)
@@ -115,18 +142,27 @@ class NoveltyMeter:
         return len(with_it) - len(without)
 
     def spans(self, text: str, taken: list[Span]) -> Iterator[Span]:
-        """Candidates near a sensitive word that overlap no known format and are novel."""
+        """Novel strings near a sensitive word that overlap no known format, each with all its lines."""
         lower = text.lower()
         if not any(word in lower for word in SENSITIVE_WORDS):
             return
-        for m in CANDIDATE.finditer(text):
-            start, end = m.span()
-            if not SENSITIVE.search(text[max(0, start - self.rule.near) : start].lower()):
-                continue
-            if any(s < end and start < e for _, s, e in taken):
-                continue
-            if self.added(text, start, end) >= self.rule.share * (end - start):
-                yield "novel", start, end
+        for chain in chains(text):
+            outer = chain[0][0], chain[-1][1]
+            after_secret, run = False, None
+            for start, end in chain:
+                near = after_secret or SENSITIVE.search(text[max(0, start - self.rule.near) : start].lower())
+                known = any(s < end and start < e for _, s, e in taken)
+                novel = bool(near) and not known and self.added(text, start, end, outer) >= self.rule.share * (end - start)
+                if run and not novel:
+                    yield "novel", *run
+                    run = None
+                if novel:
+                    run = (run[0] if run else start, end)
+                after_secret = novel or known
+            if run:
+                rest = LAST_LINE.match(text, run[1]) if run[1] - run[0] >= LEAST_WRAPPED else None
+                free = rest and not any(s < rest.end() and run[1] < e for _, s, e in taken)
+                yield "novel", run[0], rest.end() if free else run[1]
 
 
 def written(spans: list[Span]) -> str:
