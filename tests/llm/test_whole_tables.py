@@ -1,6 +1,7 @@
 """Operators whose rules hold over a whole table: repeats, shares and shards."""
 
 import itertools
+import random
 
 from trendspark.llm import line_dedup, mixing, sharding
 from trendspark.session import fresh_dir
@@ -19,6 +20,26 @@ def test_later_passages_go_and_first_ones_stay(spark):
     assert left == {1: (rows[0][1], 0), 2: ("x\ny", 4), 3: ("a\nb", 0), 4: ("q", 4), 5: ("\n\n\n\n", 0)}
 
 
+def test_passages_within_lines_are_kept_once(spark):
+    passage = "The tide came in at nine. Two boats were tied to the pier. Nobody had seen the third one leave."
+    letters = random.Random(4)
+    words = " ".join("".join(letters.choices("aeionrstld", k=5)) for _ in range(80))  # a sentence without an end
+    rows = [
+        (1, f"One day it rained. {passage} Then it stopped."),
+        (2, f"Something else. {passage} And more.\nNext line."),
+        (3, f"alpha {words} beta"),
+        (4, f"gamma delta {words} epsilon"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = {r["doc_id"]: (r["text"], r["n_removed"]) for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert left[1] == (rows[0][1], 0)
+    assert left[2] == ("Something else. And more.\nNext line.", 0)
+    assert left[3] == (rows[2][1], 0)
+    assert left[4][0].startswith("gamma delta")
+    assert left[4][0].endswith("epsilon")
+    assert len(left[4][0].split()) < 40
+
+
 def test_mix_meets_its_targets(spark):
     sources = {"a": 3000, "b": 100, "c": 800, None: 500}
     ids = itertools.count()

@@ -1,67 +1,166 @@
-"""Passages of lines that occur more than once in a corpus, kept once.
+"""Passages that occur more than once in a corpus, kept once.
 
-Every three consecutive lines of a text form a window.  Windows are hashed and
-counted over the whole corpus.  The first occurrence of a repeated window, by
-document id and position, stays.  Later ones go: their lines are merged into
-spans and cut out.  A line that goes always has an equal line at an earlier
-place, so each distinct line is left at least once.
+A text is cut into units: its lines, these into sentences, and long sentences
+into pieces that end between certain letters, so that equal passages are cut alike
+wherever they stand.  Every three consecutive units form a window.  Windows are
+hashed and counted over the whole corpus.  The first occurrence of a repeated
+window, by document id and position, stays.  Later ones go: their units are
+merged into spans and cut out.  A unit that goes always has an equal unit at an
+earlier place, so each distinct unit is left at least once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import re
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendspark.llm.arrow import ROWS_PER_BATCH, texts
 from trendspark.session import cut_lineage
 
+SENTENCE_END = re.compile(r"""[.!?…]["'”’»)\]]*[ \t]+|[。！？]""")
+#: Sentences of more characters are cut, on average about every eighth word.
+LONG_SENTENCE = 100
+LETTERS = [chr(c) for c in range(ord("0"), 0x3000) if chr(c).isalnum()]
+PIECE_END = re.compile(
+    f"(?<=[{''.join(c for c in LETTERS if ord(c) % 3 == 1)}])[ \\t]+(?=[{''.join(c for c in LETTERS if ord(c) % 3 == 0)}])"
+)
+#: Texts are spread over at least so many buckets, of at most about so many bytes of text.
+LEAST_BUCKETS, BUCKET_BYTES = 256, 32_000_000
+
+
+def line_units(line: str) -> Iterator[tuple[int, int]]:
+    """The units (start, end) of one line; together they cover it."""
+    ends = [m.end() for m in SENTENCE_END.finditer(line)]
+    if not ends or ends[-1] < len(line):
+        ends.append(len(line))
+    for start, end in pairwise([0, *ends]):
+        if end - start > LONG_SENTENCE:
+            for m in PIECE_END.finditer(line, start, end):
+                yield start, m.end()
+                start = m.end()
+        yield start, end
+
+
+def hashed_windows(own: list[str], size: int) -> tuple[np.ndarray, ...]:
+    """(text, at, h1, h2) of each window with a visible character: its text's number, place and 96 bits of hash."""
+    units = [[line[a:b].strip(" \t\r\v\f") for line in t.split("\n") for a, b in line_units(line)] for t in own]
+    lengths = np.array([len(u) for u in units])
+    flat = [u.encode("utf-8", "replace").decode() for of_text in units for u in of_text]
+    text = np.repeat(np.arange(len(units)), lengths)
+    at = np.arange(len(flat)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    hashes = pd.util.hash_array(np.array(flat, object), categorize=False)
+    seen = np.array([bool(u) for u in flat])
+    first = np.flatnonzero(at + size <= lengths[text])
+    one, two, visible = np.zeros(len(first), np.uint64), np.zeros(len(first), np.uint64), np.zeros(len(first), bool)
+    for k in range(size):
+        one = (one ^ hashes[first + k]) * np.uint64(0x9E3779B97F4A7C15)
+        one ^= one >> np.uint64(29)
+        two = (two + hashes[first + k]) * np.uint64(0xC2B2AE3D27D4EB4F)
+        two ^= two >> np.uint64(31)
+        visible |= seen[first + k]
+    first, one, two = first[visible], one[visible], two[visible]
+    return text[first], at[first].astype(np.int32), one.view(np.int64), (two >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
+def later_windows(bucket: pa.Table) -> pa.Table:
+    """(id, key, at) of the windows in a bucket that stand at an earlier place too."""
+    columns = ("id", "key", "at", "h1", "h2")
+    own = {c: np.concatenate([np.asarray(part.flatten()) for part in bucket.column(c).chunks]) for c in columns}
+    order = np.lexsort([own[c] for c in ("at", "key", "id", "h2", "h1")])
+    own = {c: values[order] for c, values in own.items()}
+    new = np.ones(len(order), bool)
+    new[1:] = (own["h1"][1:] != own["h1"][:-1]) | (own["h2"][1:] != own["h2"][:-1])
+    first = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
+    later = np.zeros(len(order), bool)
+    for c in ("id", "key", "at"):
+        later |= own[c] != own[c][first]
+    return pa.table({c: own[c][later] for c in ("id", "key", "at")})
+
 
-def lines_of(text: Column) -> Column:
-    return F.split(text, "\n", -1)
+def without_spans(text: str, spans: list[int]) -> tuple[str, int]:
+    """The text without the spans (first, last, first, last ...) of units, and how many lines went whole."""
+    gone = {i for first, last in zip(spans[::2], spans[1::2], strict=True) for i in range(first, last + 1)}
+    left, removed, at = [], 0, 0
+    for line in text.split("\n"):
+        units = list(line_units(line))
+        kept = [line[a:b] for i, (a, b) in enumerate(units, at) if i not in gone]
+        at += len(units)
+        if len(kept) == len(units):
+            left.append(line)
+        elif kept:
+            left.append("".join(kept).rstrip())
+        else:
+            removed += 1
+    return "\n".join(left), removed
 
 
 def repeated_spans(rows: DataFrame, size: int) -> DataFrame:
-    """(id, key, spans): the covered spans (first, last) of lines that repeat earlier windows.
+    """(id, key, spans): the covered spans of units that repeat earlier windows, as first, last, first, last ...
 
-    ``rows`` has the columns id, key (of the text) and lines.  A window counts
-    if at least one of its lines has a visible character; lines are compared
+    ``rows`` has the columns id, key (of the text) and text.  A window counts
+    if at least one of its units has a visible character; units are compared
     without white space at their ends.
     """
-    trimmed = F.transform("lines", lambda x: F.btrim(x, F.lit(" \t\r\v\f")))
-    window = lambda lines: F.transform(
-        F.sequence(F.lit(0), F.size(lines) - size), lambda i: F.array_join(F.slice(lines, i + 1, size), "\n")
-    )
-    windows = (
-        rows.where(F.size("lines") >= size)
-        .select("id", "key", trimmed.alias("lines"))
-        .select("id", "key", F.posexplode(window(F.col("lines"))).alias("at", "said"))
-        .where(F.length("said") >= size)
-        .select("id", "key", "at", F.xxhash64("said").alias("h1"), F.hash("said").alias("h2"))
+
+    total = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    buckets = max(LEAST_BUCKETS, -(-total // BUCKET_BYTES))
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_PER_BATCH):
+                part = batch.slice(start, ROWS_PER_BATCH)
+                text, at, h1, h2 = hashed_windows(list(texts(part, "text")), size)
+                bucket = h1.view(np.uint64) % np.uint64(buckets)
+                order = np.argsort(bucket, kind="stable")
+                used, starts = np.unique(bucket[order], return_index=True)
+                offsets = pa.array([*starts, len(order)], pa.int32())
+                ids, keys = (part.column(c).to_numpy()[text] for c in ("id", "key"))
+                lists = [pa.ListArray.from_arrays(offsets, pa.array(c[order])) for c in (ids, keys, at, h1, h2)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(used.astype(np.int64)), *lists], ["bucket", "id", "key", "at", "h1", "h2"]
+                )
+
+    # many windows to a row: they take less room and are sorted without Spark's cost per row
+    packed = rows.where("text is not null").mapInArrow(
+        work, "bucket long, id array<long>, key array<long>, at array<int>, h1 array<long>, h2 array<int>"
     )
-    windows = cut_lineage(windows)
-    place = F.struct("id", "key", "at")
-    first = windows.groupBy("h1", "h2").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = windows.join(first, ["h1", "h2"]).where(place != F.col("first")).select("id", "key", "at").distinct()
+    later = packed.groupBy("bucket").applyInArrow(later_windows, "id long, key long, at int").distinct()
     by_text = Window.partitionBy("id", "key").orderBy("at")
     gap = F.coalesce(F.col("at") - F.lag("at").over(by_text) > size, F.lit(True))
-    return (
+    spans = F.array_sort(F.collect_list(F.struct("first", "last")))
+    return cut_lineage(
         later.withColumn("gap", gap.cast("int"))
         .withColumn("span", F.sum("gap").over(by_text))
         .groupBy("id", "key", "span")
         .agg(F.min("at").alias("first"), (F.max("at") + size - 1).alias("last"))
         .groupBy("id", "key")
-        .agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("spans"))
+        .agg(F.flatten(F.transform(spans, lambda s: F.array(s["first"], s["last"]))).alias("spans"))
     )
 
 
+def cut_out(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+    """``without_spans`` of each text; null where there are no spans."""
+    found = [(None, 0) if s is None else without_spans(t, list(s)) for t, s in zip(texts, spans, strict=True)]
+    return pd.DataFrame(found, columns=["text", "n_removed"])
+
+
 def drop_repeated_lines(
     docs: DataFrame, size: int = 3, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """(id, text, n_lines, n_removed) of every row, without its repeated passages.
 
-    A null text stays null with 0 lines; an empty one is one empty line.  Texts
-    of fewer than ``size`` lines stay as they are.  Rows with the same id and
-    text count as one and are treated alike.  Null ids come last in the order.
-    Other columns are ignored.
+    ``n_removed`` counts the lines that went whole; others may have lost some
+    sentences.  A null text stays null with 0 lines; an empty one is one empty
+    line.  Texts of fewer than ``size`` units stay as they are.  Rows with the
+    same id and text count as one and are treated alike.  Null ids come last in
+    the order.  Other columns are ignored.
     """
     rows = docs.select(
         F.col(id_col).alias("doc"),
@@ -69,22 +168,12 @@ def drop_repeated_lines(
         F.xxhash64(text_col).alias("key"),
         F.col(text_col).alias("text"),
     )
-    spans = repeated_spans(rows.select("id", "key", lines_of(F.col("text")).alias("lines")).where("lines is not null"), size)
-    joined = rows.join(spans, ["id", "key"], "left").withColumn("lines", lines_of(F.col("text")))
-    n = F.coalesce(F.size(F.col("lines")), F.lit(0))
-    # what is left are the stretches between the spans
-    ends = F.concat(F.array(F.lit(-1)), F.transform("spans", lambda s: s["last"]))
-    starts = F.concat(F.transform("spans", lambda s: s["first"]), F.array(F.size("lines")))
-    left = F.flatten(
-        F.transform(
-            F.arrays_zip(ends.alias("end"), starts.alias("start")),
-            lambda x: F.slice("lines", x["end"] + 2, x["start"] - x["end"] - 1),
-        )
-    )
-    removed = F.aggregate("spans", F.lit(0), lambda total, s: total + s["last"] - s["first"] + 1)
-    return joined.select(
+    joined = rows.join(repeated_spans(rows.select("id", "key", "text"), size), ["id", "key"], "left")
+    searched = F.when(F.col("spans").isNotNull(), F.col("text"))
+    cut = joined.withColumn("cut", F.pandas_udf(cut_out, "text string, n_removed long")(searched, F.col("spans")))
+    return cut.select(
         F.col("doc").alias(id_col),
-        F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias(text_col),
-        F.when(F.col("text").isNull(), 0).otherwise(n).cast("long").alias("n_lines"),
-        F.coalesce(removed, F.lit(0)).cast("long").alias("n_removed"),
+        F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.col("cut.text")).alias(text_col),
+        F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n", -1))).cast("long").alias("n_lines"),
+        F.coalesce("cut.n_removed", F.lit(0)).cast("long").alias("n_removed"),
     )
