@@ -56,11 +56,17 @@ LOOKALIKES = dict(
     # h
     """.strip().splitlines()
 )
-DISGUISED = re.compile(r"[^\W\d_]*[0-9@$!|+€£*#][^\W\d_]|[^\W\d_][0-9@$!|+€£*#]|([^\W\d_])\1\1")
-#: Single letters, each alone between separators: a word written with gaps.
-SPACED = re.compile(r"(?<![^\s])[^\W_](?:[ .\-_*][^\W_]){3,}(?![^\s.,;:!?])")
+SIGNS = "0-9@$!|+€£*#"
+LETTER, LOOKALIKE = re.compile(r"[^\W\d_]"), re.compile(f"[{SIGNS}]")
+#: More than one reading: a look-alike or a letter written twice.
+DISGUISED = re.compile(rf"[{SIGNS}]|([^\W\d_])\1")
+#: Single characters, each alone between separators: one or more words written with gaps.
+SPACED = re.compile(rf"(?<!\S)(?:[^\W_]|[{SIGNS}])(?:[ .\-_*](?:[^\W_]|[{SIGNS}])){{2,}}(?![^\s.,;:!?])")
+GAPPED = re.compile(r".(?:[ .\-_*].){2,}")
 OPENING = "\"'([{«„“"
 EDGES = "\"'.,;:!?()[]{}«»„“”…-*$%&#|<>~_"
+#: Edges that are never letters.
+PUNCTUATION = "".join(c for c in EDGES if c not in LOOKALIKES)
 #: Cost in log units of reading a character as another, and of dropping a repeated one.
 SWAP_COST, DROP_COST = 1.0, 0.5
 PREFIXES = (4, 5, 6, 7)
@@ -106,15 +112,24 @@ def letter_trigrams(docs: DataFrame, text_col: str) -> np.ndarray:
     return np.log(counts / counts.sum(axis=2, keepdims=True))
 
 
-def restore(word: str, model: np.ndarray) -> str:
+def restore(word: str, model: np.ndarray, gaps: bool = False) -> str:
     """The likeliest letters behind a written word: Viterbi over its lattice.
 
     A state is the last two letters.  Each written character stands for itself
-    or a look-alike; one that repeats its neighbour may also be dropped.
+    or a look-alike; one that repeats its neighbour may also be dropped.  With
+    ``gaps`` every second character is a separator: nothing, or a word's border.
     """
     paths: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
     previous = ""
-    for c in word:
+    for i, c in enumerate(word):
+        if gaps and i % 2:
+            wider = dict(paths)
+            for (a, b), (score, said) in paths.items():
+                total = score + float(model[a, b, 0])
+                if (b, 0) not in wider or total > wider[b, 0][0]:
+                    wider[b, 0] = (total, said + " ")
+            paths = wider
+            continue
         options = [(c, 0.0)] + [(x, SWAP_COST) for x in LOOKALIKES.get(c, "")]
         longer: dict[tuple[int, int], tuple[float, str]] = {}
         for (a, b), (score, said) in paths.items():
@@ -129,27 +144,48 @@ def restore(word: str, model: np.ndarray) -> str:
     return max((s + float(model[a, b, 0]), text) for (a, b), (s, text) in paths.items())[1]
 
 
+def signs(word: str) -> list[str]:
+    """What a restored word is recognised by: itself, closed by a dot, and its beginnings."""
+    return [f"{word}.", *(word[:k] for k in PREFIXES if len(word) >= k)]
+
+
 class Reader:
-    """Splits a text into words as they were meant."""
+    """Splits a text into words and tells by which signs each is recognised, as it was meant."""
 
     def __init__(self, letters: np.ndarray):
         self.letters = letters
+        self.known: dict[str, frozenset[str]] = {}
+
+    def meant(self, word: str) -> set[str]:
+        """The words that a written one, or a run of single characters, can stand for.
+
+        Signs at the end are read both as letters and as punctuation.
+        """
+        if gaps := bool(GAPPED.fullmatch(word)):
+            forms = {word, word[: len(word.rstrip(EDGES + " ")) or None]}
+        else:
+            word = word.lstrip(OPENING).rstrip(PUNCTUATION)
+            forms = {word, word.rstrip(word[-1:]) if word[-1:] in EDGES else word, word.rstrip(EDGES)}
+        found = set()
+        for form in forms:
+            if gaps or (DISGUISED.search(form) and LETTER.search(form)):
+                found.update(restore(form, self.letters, gaps).split())
+            if not gaps and not LOOKALIKE.search(form):
+                found.add(form)
+        return found
 
-    def meant(self, word: str) -> str:
-        """The restored word; one whose lattice has a single path is itself."""
-        word = word.lstrip(OPENING).rstrip(EDGES)
-        return restore(word, self.letters) if DISGUISED.search(word) else word
+    def signs(self, word: str) -> frozenset[str]:
+        """The signs of all that a written word can stand for, worked out when it is first met."""
+        if word not in self.known:
+            if len(self.known) > REMEMBERED_WORDS:
+                self.known.clear()
+            self.known[word] = frozenset(s for w in self.meant(word) for s in signs(w))
+        return self.known[word]
 
     def words(self, text: str) -> list[str]:
-        """Lower-case words as written, with the words that were written with gaps at the end."""
+        """Lower-case words as written, with the runs of single characters at the end."""
         lower = text.lower()
-        gaps = [re.sub(r"[\W_]", "", m[0]) for m in SPACED.finditer(lower)]
-        return lower.split() + gaps
-
-
-def signs(word: str) -> list[str]:
-    """What a restored word is recognised by: itself, closed by a dot, and its beginnings."""
-    return [f"{word}.", *(word[:k] for k in PREFIXES if len(word) >= k)]
+        return lower.split() + [m[0] for m in SPACED.finditer(lower) if LETTER.search(m[0])]
 
 
 @dataclass
@@ -199,7 +235,7 @@ def train(
             found = {0: Counter(), 1: Counter()}
             for text, label in zip(texts(batch, "text"), batch.column("label").to_pylist(), strict=True):
                 words = set(reader.words(text))
-                found[int(label > 0)].update({s for w in words for s in signs(reader.meant(w))})
+                found[int(label > 0)].update({s for w in words for s in reader.signs(w)})
             names = list(found[0].keys() | found[1].keys())
             yield pa.RecordBatch.from_arrays(
                 [
@@ -224,7 +260,7 @@ def train(
         reader = Reader(letters)
         for batch in batches:
             found = [
-                {s for w in set(reader.words(text)) for s in signs(reader.meant(w))}
+                {s for w in set(reader.words(text)) for s in reader.signs(w)}
                 for text in texts(batch, "text")
             ]
             yield pa.RecordBatch.from_arrays([pa.array([list(f & clean.keys()) for f in found])], ["signs"])
@@ -279,7 +315,7 @@ class Scorer(dict):
         self.reader, self.evidence = Reader(model.letters), model.evidence
 
     def __missing__(self, word: str) -> float:
-        found = max((self.evidence.get(s, 0.0) for s in signs(self.reader.meant(word))), default=0.0)
+        found = max((self.evidence.get(s, 0.0) for w in self.reader.meant(word) for s in signs(w)), default=0.0)
         self[word] = found
         return found
 
