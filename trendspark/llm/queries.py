@@ -1,7 +1,8 @@
 """The operators applied to whole tables: each function takes (spark, folder).
 
 Tables are Parquet files named after them: documents (doc_id, text, lang,
-source, n_chars), benchmark (item_id, text) and labels (doc_id, quality, toxic).
+source, n_chars), benchmark (item_id, text), labels (doc_id, quality, toxic)
+and embeddings (vec_id, embedding).
 """
 
 from __future__ import annotations
@@ -12,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendspark.llm import (
+    centroids,
     decontamination,
     line_dedup,
     mixing,
     near_duplicates,
+    packing,
     repetition,
     secret_scan,
     sharding,
@@ -52,13 +55,14 @@ def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
     return secret_scan.find_secrets(table(spark, folder, "documents"))
 
 
-def document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
-    """Each document's tokens under the word-end BPE vocabulary, and whether they exceed the context.
+def word_vocabulary(tokenizers: str | None) -> str:
+    """The word-end BPE vocabulary in a folder of vocabulary files; by default TOKENIZER_DIR names it."""
+    return os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
 
-    ``tokenizers`` is the folder of vocabulary files; by default TOKENIZER_DIR names it.
-    """
-    vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    counts = token_counts.count_tokens(table(spark, folder, "documents"), vocabulary)
+def document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Each document's tokens under the word-end BPE vocabulary, and whether they exceed the context."""
+    counts = token_counts.count_tokens(table(spark, folder, "documents"), word_vocabulary(tokenizers))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
@@ -95,3 +99,15 @@ def shard_places(spark: SparkSession, folder: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each document's tokens go when all are packed into as few training contexts as possible."""
+    docs = table(spark, folder, "documents")
+    pieces = packing.token_pieces(docs, word_vocabulary(tokenizers), CONTEXT_TOKENS, keep_ids=False)
+    return packing.pack(pieces, CONTEXT_TOKENS)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each embedding, and how close its vectors lie to their centroid."""
+    return centroids.cluster_report(table(spark, folder, "embeddings"))
