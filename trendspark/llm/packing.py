@@ -15,6 +15,7 @@ import json
 import unicodedata
 import zlib
 from collections.abc import Iterator
+from struct import pack as pack_ids
 
 import numpy as np
 import pyarrow as pa
@@ -29,55 +30,53 @@ from trendspark.llm.token_counts import NOT_SPACE, SPACE, byte_letters
 from trendspark.session import fresh_dir, stored
 
 #: Distinct words whose ids a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 600_000
 #: Texts tokenized together, and rows swept together.
 TEXTS_AT_ONCE, SWEPT_ROWS = 200, 500_000
 
 
-class WordEncoder:
-    """Token ids of texts under a vocabulary that drops white space, word by word.
+class WordIds(dict):
+    """The token ids of words, as little-endian 32-bit numbers; a word is encoded when first looked up.
 
-    ``words`` and ``pieces`` hold what was encoded before, as little-endian 32-bit ids.
+    The vocabulary is one that drops white space, so words are encoded apart.
     """
 
-    def __init__(self, tokenizer: Tokenizer, split: str, special: list[str], words: dict, pieces: dict):
+    def __init__(self, tokenizer: Tokenizer, split: str, special: list[str]):
         self.tokenizer, self.model = tokenizer, tokenizer.model
-        self.words, self.pieces = words, pieces
+        self.pieces: dict[str, bytes] = {}
         self.split = regex.compile(split)
         self.special = regex.compile("|".join(map(regex.escape, special)) or r"(?!)")
         self.letters = dict(enumerate(byte_letters()))
 
     def piece(self, piece: str) -> bytes:
         if (ids := self.pieces.get(piece)) is None:
-            tokens = self.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))
-            ids = self.pieces[piece] = np.array([t.id for t in tokens], "<u4").tobytes()
+            plain = piece.isascii() and piece.isprintable()
+            letters = piece if plain else piece.encode().decode("latin-1").translate(self.letters)
+            tokens = [t.id for t in self.model.tokenize(letters)]
+            ids = self.pieces[piece] = pack_ids(f"<{len(tokens)}I", *tokens)
         return ids
 
-    def learn(self, words: list[str]) -> None:
-        plain = unicodedata.normalize("NFC", "\n".join(words))
+    def __missing__(self, word: str) -> bytes:
+        low = word if word.isascii() else unicodedata.normalize("NFC", word)
         # letter by letter, as the vocabulary's normalizer does it: a final sigma stays as it is
-        plain = "".join(map(str.lower, plain)) if "Σ" in plain else plain.lower()
-        for word, low in zip(words, plain.split("\n"), strict=True):
-            if self.special.fullmatch(word):
-                ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-                self.words[word] = np.array(ids, "<u4").tobytes()
-            elif low.isalpha():
-                self.words[word] = self.piece(low)
-            else:
-                self.words[word] = b"".join(map(self.piece, self.split.findall(low)))
-
-    def encode(self, batch: list[str]) -> Iterator[bytes]:
-        split = []
-        for text in batch:
-            if "<" in text:
-                text = self.special.sub(r" \g<0> ", text)
-            split.append(SPACE.split(text) if NOT_SPACE.search(text) else text.split())
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words.clear()
+        low = "".join(map(str.lower, low)) if "Σ" in low else low.lower()
+        if low.isalpha():
+            ids = self.piece(low)
+        elif self.special.fullmatch(word):
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        else:
+            ids = b"".join(map(self.piece, self.split.findall(low)))
+        self[word] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        if "<" in text:
+            text = self.special.sub(r" \g<0> ", text)
+        if len(self) > REMEMBERED_WORDS:
+            self.clear()
+        if len(self.pieces) > REMEMBERED_WORDS:
             self.pieces.clear()
-        self.learn(list(set().union(*split) - self.words.keys()))
-        known = self.words
-        return (b"".join(map(known.__getitem__, words)) for words in split)
+        return b"".join(map(self.__getitem__, SPACE.split(text) if NOT_SPACE.search(text) else text.split()))
 
 
 def token_pieces(
@@ -103,8 +102,8 @@ def token_pieces(
         spec = json.load(f)
     split = next(s["pattern"]["Regex"] for s in spec["pre_tokenizer"]["pretokenizers"] if s["type"] == "Split")
     special = [t["content"] for t in spec["added_tokens"]]
-    # the two dictionaries are sent empty; a Python worker fills its own copy and finds it again in later tasks
-    shared = docs.sparkSession.sparkContext.broadcast((Tokenizer.from_file(vocabulary), {}, {}))
+    # the dictionary is sent empty; a Python worker keeps its words there, and finds them again in later tasks
+    shared = docs.sparkSession.sparkContext.broadcast((Tokenizer.from_file(vocabulary), {}))
     end = np.array([end_id], "<u4").tobytes()
     width = 4 * capacity
     fields = [("id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64())]
@@ -114,14 +113,16 @@ def token_pieces(
     schema = pa.schema(fields)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, words, pieces = shared.value
-        encoder = WordEncoder(tokenizer, split, special, words, pieces)
+        tokenizer, kept = shared.value
+        if "words" not in kept:
+            kept["words"] = WordIds(tokenizer, split, special)
+        words = kept["words"]
         for batch in batches:
             for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(first, TEXTS_AT_ONCE)
                 rows = []
-                for doc, coded in zip(part.column("id").to_pylist(), encoder.encode(list(texts(part, "text"))), strict=True):
-                    coded += end
+                for doc, text in zip(part.column("id").to_pylist(), texts(part, "text"), strict=True):
+                    coded = words.encode(text) + end
                     for n, at in enumerate(range(0, len(coded), width)):
                         own = coded[at : at + width]
                         row = (doc, n, at // 4, len(own) // 4, zlib.crc32(own))
