@@ -8,13 +8,10 @@ before synthetic ones, then the list order of the keyword decides.  The first
 ``floor(N / 2)`` events form the previous half, the rest the current half;
 each half is counted in the trailing window ending at its own last event.
 
-Scale: events are never copied per request.  Everything is computed from
-*cells*, one row per (request, keyword, tick) with the number of events in it.
-A hot keyword requested by many requests costs one cell per tick per request,
-not its volume; the stream side is a map-side-combined ``groupBy`` over the
-events of the requested keywords.  The midpoint falls inside exactly one cell,
-which is split by count.  Per request, cells are ordered with a window whose
-size is bounded by keywords x ticks of that request.
+Scale: events are never copied per request.  The events of every source are
+counted once per tick and indexed (``tick_index``).  A request then costs some
+twenty looked-up rows per keyword: to find the tick of its middle event, and to
+count each keyword up to the ends of both windows.  That tick is split by count.
 """
 
 from __future__ import annotations
@@ -29,7 +26,8 @@ from trendspark.functions.lifecycle import lifecycle_label
 from trendspark.functions.text import keyword_slug
 from trendspark.operators.requests import request_items, resolved_parameters
 from trendspark.operators.scoring import detection_defaults, score_keywords
-from trendspark.session import cut_lineage
+from trendspark.operators.tick_index import TickIndex
+from trendspark.session import cut_lineage, stored
 from trendspark.sources import trend_lines as tl
 
 DEFAULT_K = 5
@@ -70,78 +68,67 @@ def _sources(items: DataFrame, lines: DataFrame) -> DataFrame:
     slugged = items.withColumn("file_name", keyword_slug(F.col("keyword")))
     real = slugged.join(files, "file_name", "left_semi").withColumn("src", F.lit(0))
     synthetic = slugged.join(files, "file_name", "left_anti").withColumn("src", F.lit(1))
-    return real.unionByName(synthetic)
+    key = F.struct("src", F.when(F.col("src") == 0, F.col("file_name")).otherwise(F.col("_lk")).alias("name"))
+    return real.unionByName(synthetic).withColumn("key", key)
 
 
 def _cells(sources: DataFrame, lines: DataFrame, events: DataFrame) -> DataFrame:
-    """request_id, item_no, keyword, src, ts, n."""
-    real = sources.where(F.col("src") == 0)
-    asked = lines.join(real.select("file_name").distinct(), "file_name", "left_semi")
+    """key, ts, n: the events of every source that is asked for, once each."""
+    real = sources.where(F.col("src") == 0).select("file_name", "key").distinct()
+    asked = lines.join(real, "file_name", "left_semi")
     # the clock gives every event its own tick
-    pseudo = tl.pseudo_clock(tl.valid_lines(asked)).select(
-        "file_name", "ts", F.lit(1).cast("bigint").alias("n")
-    )
-    real_cells = real.join(pseudo, "file_name").select(
-        "request_id", "item_no", "keyword", "src", "ts", "n"
-    )
-    synthetic = sources.where(F.col("src") == 1)
-    wanted = synthetic.select("_lk").distinct()
+    pseudo = tl.pseudo_clock(tl.valid_lines(asked)).select("file_name", "ts")
+    real_cells = pseudo.join(real, "file_name").select("key", "ts", F.lit(1).cast("bigint").alias("n"))
+    wanted = sources.where(F.col("src") == 1).select("_lk", "key").distinct()
     stream = (
         events.select(F.lower(F.col("keyword")).alias("_lk"), "ts")
-        .join(wanted, "_lk", "left_semi")
         .groupBy("_lk", "ts")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    synthetic_cells = synthetic.join(stream, "_lk").select(
-        "request_id", "item_no", "keyword", "src", "ts", "n"
-    )
-    return real_cells.unionByName(synthetic_cells)
+    return real_cells.unionByName(stream.join(wanted, "_lk").select("key", "ts", "n"))
 
 
-def _half_counts(cells: DataFrame, windows: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _half_counts(sources: DataFrame, index: TickIndex, windows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Per request and keyword, cur and prev window counts; and per request totals."""
-    order = Window.partitionBy("request_id").orderBy("ts", "src", "item_no")
-    cum = cells.withColumn(
-        "cum", F.sum("n").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    items = sources.join(index.totals, "key").select(
+        "request_id", "item_no", "keyword", "src", "key", "total", "last_tick"
     )
-    totals = cells.groupBy("request_id").agg(
-        F.sum("n").cast("bigint").alias("total_events"), F.max("ts").alias("t_cur")
+    items = stored(items, "request-items")
+    totals = items.groupBy("request_id").agg(
+        F.sum("total").cast("bigint").alias("total_events"), F.max("last_tick").alias("t_cur")
     )
-    half = F.floor(F.col("total_events") / 2)
-    info = totals.join(windows, "request_id").withColumn("half", half)
-    at_cut = (
-        cum.join(info.select("request_id", "half"), "request_id")
-        .where((F.col("cum") - F.col("n") < F.col("half")) & (F.col("half") <= F.col("cum")))
-        .select(
-            "request_id",
-            F.col("ts").alias("b_ts"),
-            F.col("src").alias("b_src"),
-            F.col("item_no").alias("b_item"),
-            (F.col("half") - (F.col("cum") - F.col("n"))).alias("b_prev"),
-        )
-    )
-    info = info.join(at_cut, "request_id", "left")
-    x = cum.join(info, "request_id")
-    key = F.struct("ts", "src", "item_no")
-    cut = F.struct(F.col("b_ts").alias("ts"), F.col("b_src").alias("src"), F.col("b_item").alias("item_no"))
-    no_cut = F.col("b_ts").isNull()
-    before = ~no_cut & (key < cut)
-    at = ~no_cut & (key == cut)
-    w = F.col("window")
-    in_prev_window = F.col("ts") > F.col("b_ts") - w
-    in_cur_window = F.col("ts") > F.col("t_cur") - w
-    prev_n = (
-        F.when(before & in_prev_window, F.col("n"))
-        .when(at, F.col("b_prev"))
-        .otherwise(F.lit(0))
-    )
-    cur_n = (
-        F.when(at & in_cur_window, F.col("n") - F.col("b_prev"))
-        .when((no_cut | (key > cut)) & in_cur_window, F.col("n"))
-        .otherwise(F.lit(0))
+    info = totals.join(windows, "request_id").withColumn("half", F.floor(F.col("total_events") / 2))
+    asked = info.where("half > 0").select(F.col("request_id").alias("group"), F.col("half").alias("n"))
+    members = items.select(F.col("request_id").alias("group"), "key")
+    cut = index.tick_of(asked, members).select(F.col("group").alias("request_id"), F.col("tick").alias("b_ts"))
+    info = stored(info.join(cut, "request_id", "left"), "request-halves")
+
+    # the current half may begin inside its window; without a previous half all events are current
+    b, w = F.col("b_ts"), F.col("window")
+    window_start = F.col("t_cur") - w
+    questions = items.join(info, "request_id").withColumn("id", F.struct("request_id", "item_no"))
+    counted = index.count_until(
+        questions,
+        {
+            "at_cut": F.coalesce(b, F.lit(index.low - 1)),
+            "before_cut": F.coalesce(b - 1, F.lit(index.low - 1)),
+            "before_prev": F.coalesce(b - w, F.lit(index.low - 1)),
+            "before_cur": F.greatest(F.coalesce(b, window_start), window_start),
+        },
     )
-    counts = x.groupBy("request_id", "item_no", "keyword", "src").agg(
-        F.sum(cur_n).cast("bigint").alias("cur"), F.sum(prev_n).cast("bigint").alias("prev")
+    # events of the tick that holds the cut, in list order: the first of them belong to the previous half
+    here = F.col("at_cut") - F.col("before_cut")
+    of_request = Window.partitionBy("request_id")
+    in_order = of_request.orderBy("src", "item_no").rowsBetween(Window.unboundedPreceding, 0)
+    due = F.col("half") - F.sum("before_cut").over(of_request)
+    earlier = F.sum(here).over(in_order) - here
+    taken = F.greatest(F.lit(0), F.least(here, due - earlier))
+    halves = counted.withColumn("here", here).withColumn("taken", taken)
+    prev = F.when(b.isNotNull(), F.col("before_cut") - F.col("before_prev") + F.col("taken")).otherwise(0)
+    rest = F.when(b > window_start, F.col("here") - F.col("taken")).otherwise(0)
+    cur = F.col("total") - F.col("before_cur") + rest
+    counts = halves.select(
+        "request_id", "item_no", "keyword", "src", cur.cast("bigint").alias("cur"), prev.cast("bigint").alias("prev")
     )
     return counts, totals.select("request_id", "total_events")
 
@@ -174,8 +161,8 @@ def detect(
         F.transform("_kw", lambda s: s["keyword"]).alias("keywords"),
     )
     sources = cut_lineage(_sources(items, lines))
-    cells = cut_lineage(_cells(sources, lines, events))
-    counts, totals = _half_counts(cells, params.select("request_id", "window"))
+    index = TickIndex.build(_cells(sources, lines, events))
+    counts, totals = _half_counts(sources, index, params.select("request_id", "window"))
     params = params.join(totals, "request_id", "left").withColumn(
         "total_events", F.coalesce(F.col("total_events"), F.lit(0)).cast("bigint")
     )
