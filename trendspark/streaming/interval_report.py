@@ -4,7 +4,9 @@ A snapshot stands at every multiple of the interval.  The stream is reduced to
 counts per keyword and interval, which is all that windows of whole intervals
 need.  A micro-batch changes the snapshots whose windows its events fall into,
 however late they are, and adds those up to the newest tick.  Only these
-snapshots are computed again; readers take the newest version of each.
+snapshots are computed again; readers take the newest version of each.  Counts
+and report rows are stored by ranges of snapshots, and a micro-batch opens only
+the ranges it changes, so its work does not grow with the age of the stream.
 """
 
 from __future__ import annotations
@@ -14,10 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendspark import config
-from trendspark.operators.joins import bounded_broadcast
 from trendspark.plans.snapshot_report import trend_columns
 from trendspark.streaming.jobs import StreamRun, event_stream, finish, persisted
-from trendspark.streaming.sinks import BATCH, BatchLog
+from trendspark.streaming.sinks import BATCH, BatchLog, RangedLog
+
+#: Snapshots whose counts and report rows are stored together.
+SLOTS_PER_RANGE = 32
 
 CELLS = T.StructType(
     [
@@ -27,6 +31,7 @@ CELLS = T.StructType(
         T.StructField("last", T.LongType()),
     ]
 )
+TICK = T.StructType([T.StructField("tick", T.LongType())])
 REPORT = T.StructType(
     [
         T.StructField("step", T.LongType()),
@@ -59,23 +64,23 @@ def merge_cells(cells: DataFrame) -> DataFrame:
     return cells.groupBy("keyword", "slot").agg(F.sum("n").alias("n"), F.max("last").alias("last"))
 
 
-def changed_slots(cells: DataFrame, batch_id: int, interval: int, span: int) -> DataFrame:
-    """The snapshots (slot) that a batch changes or adds; their number is bounded by the calendar."""
-    new = F.col(BATCH) == F.lit(batch_id)
-    ends = cells.agg(F.max("last").alias("now"), F.max(F.when(~new, F.col("last"))).alias("before")).first()
-    if ends["now"] is None:
-        return cells.select("slot").limit(0)
-    newest = ends["now"] // interval
-    reached = F.explode(F.sequence(F.col("slot"), F.col("slot") + F.lit(span))).alias("slot")
-    slots = cells.where(new).select("slot").distinct().select(reached)
-    if ends["before"] is not None and ends["before"] // interval < newest:
-        added = cells.sparkSession.range(ends["before"] // interval + 1, newest + 1)
-        slots = slots.unionByName(added.withColumnRenamed("id", "slot"))
-    return slots.where(F.col("slot") <= F.lit(newest)).distinct()
+def changed_slots(own: DataFrame, before: int | None, interval: int, span: int) -> tuple[list[int], int | None]:
+    """The snapshots that a batch's cells change or add, and the newest tick; bounded by the calendar.
+
+    ``before`` is the newest tick of earlier batches.
+    """
+    rows = own.groupBy("slot").agg(F.max("last")).collect()
+    if not rows:
+        return [], before
+    now = max(r[1] for r in rows) if before is None else max(before, *(r[1] for r in rows))
+    slots = {slot + i for slot, _ in rows for i in range(span + 1)}
+    if before is not None:
+        slots |= set(range(before // interval + 1, now // interval + 1))
+    return sorted(s for s in slots if s <= now // interval), now
 
 
 def interval_report(
-    cells: DataFrame, slots: DataFrame, factors: DataFrame, interval: int, span: int, k: int
+    cells: DataFrame, slots: list[int], factors: DataFrame, interval: int, span: int, k: int
 ) -> DataFrame:
     """The report rows of the snapshots in ``slots``: the k keywords with the most events in ``span`` slots.
 
@@ -85,7 +90,7 @@ def interval_report(
     away = F.posexplode(F.sequence(F.col("slot"), F.col("slot") + F.lit(span))).alias("age", "slot")
     counts = (
         cells.select("keyword", "n", away)
-        .join(bounded_broadcast(slots), "slot", "left_semi")
+        .join(F.broadcast(cells.sparkSession.createDataFrame([(s,) for s in slots], "slot long")), "slot", "left_semi")
         .groupBy("slot", "keyword")
         .agg(
             F.sum(F.when(F.col("age") < span, F.col("n")).otherwise(F.lit(0))).alias("cur"),
@@ -115,6 +120,36 @@ def newest_versions(report: DataFrame) -> DataFrame:
     return report.withColumn("_latest", latest).where(F.col(BATCH) == F.col("_latest")).drop("_latest")
 
 
+class ReportTables:
+    """The stored counts, the newest tick and the report rows of one stream."""
+
+    def __init__(self, spark: SparkSession, run: StreamRun, factors: DataFrame, window: int, interval: int, k: int):
+        self.interval, self.span, self.k, self.factors = interval, window // interval, k, factors
+        self.cells = RangedLog(spark, run.output("interval_cells"), "slot", SLOTS_PER_RANGE, CELLS)
+        steps = SLOTS_PER_RANGE * interval
+        self.rows = RangedLog(spark, run.output("interval_report"), "step", steps, REPORT)
+        self.newest = BatchLog(spark, run.output("newest_tick"))
+
+    def add(self, batch: DataFrame, batch_id: int) -> None:
+        """Count a micro-batch and write the snapshots it changes."""
+        own = interval_cells(batch, self.interval)
+        last = self.newest.newest(TICK, before=batch_id).first()
+        slots, now = changed_slots(own, last and last["tick"], self.interval, self.span)
+        if not slots and now is None:
+            return
+        self.cells.write(own, batch_id, merge_cells)
+        needed = sorted({slot - i for slot in slots for i in range(self.span + 1)})
+        if slots:
+            cells = self.cells.read(needed)
+            rows = interval_report(cells, slots, self.factors, self.interval, self.span, self.k)
+            self.rows.write(rows.persist(), batch_id, lambda old: newest_versions(old).drop(BATCH))
+            rows.unpersist()
+        self.newest.write(batch.sparkSession.createDataFrame([(now,)], TICK), batch_id)
+
+    def report(self) -> DataFrame:
+        return newest_versions(self.rows.read()).drop(BATCH)
+
+
 def interval_report_stream(
     spark: SparkSession,
     run: StreamRun,
@@ -130,19 +165,8 @@ def interval_report_stream(
     """
     if interval <= 0 or window <= 0 or window % interval:
         raise ValueError("the window must be a positive multiple of the interval")
-    span = window // interval
-    cells_log = BatchLog(spark, run.output("interval_cells"))
-    report_log = BatchLog(spark, run.output("interval_report"))
-
-    @persisted
-    def step(batch: DataFrame, batch_id: int) -> None:
-        cells_log.compact(CELLS, batch_id, merge_cells)
-        report_log.compact(REPORT, batch_id, lambda rows: newest_versions(rows).drop(BATCH))
-        cells_log.write(interval_cells(batch, interval), batch_id)
-        cells = cells_log.read(CELLS)
-        slots = changed_slots(cells, batch_id, interval, span)
-        rows = interval_report(cells, slots, factors, interval, span, k)
-        report_log.write(rows, batch_id)
+    tables = ReportTables(spark, run, factors, window, interval, k)
+    step = persisted(tables.add)
 
     query = (
         event_stream(spark, run)
@@ -152,4 +176,4 @@ def interval_report_stream(
         .start()
     )
     finish(query)
-    return newest_versions(report_log.read(REPORT)).drop(BATCH)
+    return tables.report()
