@@ -115,3 +115,32 @@ def test_merging_day_by_day_equals_one_merge(spark):
         (d - dt.timedelta(days=1), "a"): (1, d + dt.timedelta(days=2)),
         (d, "b"): (1, d + dt.timedelta(days=2)),
     }
+
+
+def test_a_merge_that_dies_keeps_its_finished_days(spark, monkeypatch):
+    rows = [(i, 60 * 24 * i - (90 if i % 3 else 0), 60 * 24 * i, "ab"[i % 2]) for i in range(12)]
+    df = _events(spark, rows)
+    root = fresh_dir(spark, "dying")
+    publish, published = DailyCountTable.publish, []
+
+    def dying(table, staged, batch):
+        if len(published) == 5:
+            raise RuntimeError("lost")
+        published.append(batch)
+        publish(table, staged, batch)
+
+    monkeypatch.setattr(DailyCountTable, "publish", dying)
+    with pytest.raises(RuntimeError):
+        merge_arrivals(DailyCountTable(spark, root), df)
+    monkeypatch.undo()
+    days = [T0.date() + dt.timedelta(days=i) for i in range(12)]
+    assert published == DailyCountTable(spark, root).merged_batches() == days[:5]
+    # the rest follows, and the folders are then merged into one
+    monkeypatch.setattr("trendspark.streaming.daily_table.COMPACT_EVERY", 3)
+    resumed = merge_arrivals(DailyCountTable(spark, root), df)
+    whole = merge_arrivals(DailyCountTable(spark, fresh_dir(spark, "whole")), df)
+    assert sorted(rows_of_spark(resumed)) == sorted(rows_of_spark(whole))
+    assert len(resumed.inputFiles()) <= 8
+    assert DailyCountTable(spark, root).merged_batches() == days
+    more = _events(spark, [(50, 60 * 24 * 20, 60 * 24 * 20, "a")])
+    assert merge_arrivals(DailyCountTable(spark, root), more).count() == resumed.count() + 1

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from trendspark.functions.lifecycle import CYCLICAL, FADING, NEW, trend_label
 from trendspark.jobs.scoring import _S, _factors, _label
 from trendspark.operators import scoring
+from trendspark.operators.ranking import top_k
+from trendspark.session import fresh_dir
 from trendspark.sources import trend_lines as tl
 from trendspark.sources.tables import read_table
 
 #: Days before a half's last month that its window covers.
 HALF_WINDOW_DAYS = 84
+TOP_K = 5
 
 
 def _months(lines: DataFrame) -> DataFrame:
@@ -113,8 +116,21 @@ def detect_trends_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the later half of all months with the earlier one, per file.
 
     The months of all files together (a few hundred) are split in two; each
-    half counts the months of its last 84 days.
+    half counts the months of its last 84 days.  The detections are written under
+    the shared work folder, with the list of the most frequent keywords and
+    that of the bursts, strongest first, beside them.
     """
+    detections = _month_detections(spark, data_dir)
+    base = fresh_dir(spark, "month_trends")
+    detections.write.mode("errorifexists").parquet(f"{base}/detections")
+    stored = spark.read.schema(detections.schema).parquet(f"{base}/detections")
+    top_k(stored, TOP_K, "freq").select("rank", "keyword", "freq").write.parquet(f"{base}/top_k")
+    bursts = stored.where("is_burst").select("keyword", "bs_ratio", "bs_diff")
+    bursts.orderBy(F.col("bs_ratio").desc(), "keyword").write.parquet(f"{base}/bursts")
+    return stored
+
+
+def _month_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     months = _months(read_table(spark, data_dir, "trend_lines"))
     calendar = months.agg(F.array_sort(F.collect_set("month")).alias("all"))
     half = F.floor(F.size("all") / 2).cast("int")
