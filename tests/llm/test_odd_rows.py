@@ -11,12 +11,14 @@ from trendspark.llm import (
     line_dedup,
     mixing,
     near_duplicates,
+    queries,
     repetition,
     secret_scan,
     sharding,
     token_counts,
     toxicity,
 )
+from trendspark.session import fresh_dir
 
 PROSE = "the quick brown fox jumps over the lazy dog while seven old sailors watch the tide\n"
 # columns that share their names with what the operators add or use inside
@@ -103,6 +105,13 @@ def test_empty_tables(docs, labels, items):
     assert not toxicity.train(none, labels).evidence
 
 
+def test_jobs_on_an_empty_table(spark, docs):
+    folder = fresh_dir(spark, "empty")
+    docs.select("doc_id", "text", "source").limit(0).write.parquet(f"{folder}/documents.parquet")
+    assert queries.shard_places(spark, folder).count() == 0
+    assert queries.packed_sequences(spark, folder).count() == 0
+
+
 def test_odd_turns(spark):
     # made up: control strings inside texts and roles
     rows = [

@@ -4,6 +4,7 @@ import itertools
 import random
 
 from trendspark.llm import line_dedup, mixing, sharding
+from trendspark.llm.line_dedup import line_units
 from trendspark.session import fresh_dir
 
 
@@ -40,6 +41,57 @@ def test_passages_within_lines_are_kept_once(spark):
     assert len(left[4][0].split()) < 40
 
 
+def test_titles_and_initials_stay(spark):
+    rows = [
+        (1, "In 1987 Prof. Dr. J. R. R. Miller spoke."),
+        (2, "Yesterday Prof. Dr. J. R. R. Jones spoke."),
+        (3, "1. First. 2. Second. 3. Third."),
+        (4, "1. First. 2. Second. 3. Third. 4. Fourth."),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(line_dedup.drop_repeated_lines(docs).select("doc_id", "text").collect()) == rows
+
+
+def plainly_unrepeated(texts):
+    """The texts in order without windows of three units that stand earlier, by looking each one up."""
+    seen, left = set(), []
+    for text in texts:
+        lines = text.split("\n")
+        units = [(i, line[a:b], len(list(line_units(line))) == 1) for i, line in enumerate(lines) for a, b in line_units(line)]
+        gone = set()
+        for at in range(len(units) - 2):
+            own = units[at : at + 3]
+            window = tuple(u.strip() for _, u, _ in own)
+            long = sum(len(u.split()) for u in window) >= line_dedup.LEAST_WORDS
+            if any(window) and (long or all(whole for *_, whole in own)):
+                gone |= {at, at + 1, at + 2} if window in seen else set()
+                seen.add(window)
+        kept = {}
+        for n, (i, unit, _) in enumerate(units):
+            kept.setdefault(i, []).append((unit, n in gone))
+        new = []
+        for i, line in enumerate(lines):
+            parts = [u for u, cut in kept[i] if not cut]
+            if len(parts) == len(kept[i]):
+                new.append(line)
+            elif parts:
+                new.append("".join(parts).rstrip())
+        left.append("\n".join(new))
+    return left
+
+
+def test_repeats_equal_plain_search(spark):
+    draw = random.Random(11)
+    sentences = ["The tide came in late.", "Nobody saw the boats.", "Rain fell on the pier.", "Who left?", "A. B. said so.", ""]
+    texts = []
+    for _ in range(60):
+        lines = [" ".join(draw.choices(sentences, k=draw.randint(0, 5))) for _ in range(draw.randint(1, 5))]
+        texts.append("\n".join(lines))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = line_dedup.drop_repeated_lines(docs).orderBy("doc_id").collect()
+    assert [r["text"] for r in found] == plainly_unrepeated(texts)
+
+
 def test_mix_meets_its_targets(spark):
     sources = {"a": 3000, "b": 100, "c": 800, None: 500}
     ids = itertools.count()
@@ -75,3 +127,12 @@ def test_shards_are_equal_random_and_repeatable(spark):
     order = lambda df: df.astype({"shard": int}).sort_values(["shard", "slot"])["doc_id"].tolist()
     assert order(first) == order(second) != sorted(order(first))
     assert sharding.shuffle_into_shards(docs.limit(3), 16).count() == 3
+
+
+def test_rows_without_an_id_scatter(spark):
+    docs = spark.range(2000).selectExpr("cast(null as long) as doc_id", "concat('text ', id) as text")
+    placed = sharding.shuffle_into_shards(docs, 4, bucket_bytes=2000).toPandas()
+    number = placed["text"].str[5:].astype(int)
+    assert sorted(number) == list(range(2000))
+    assert placed.groupby("shard").size().tolist() == [500] * 4
+    assert abs(number[placed["shard"] == 0].mean() - 1000) < 100

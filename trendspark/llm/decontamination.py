@@ -28,7 +28,7 @@ class Matching:
     """How items are searched.  Lengths count characters after ``plain``."""
 
     edit_share: float = 0.05  # allowed edits per character of the item
-    least_chars: int = 30  # shorter items are too common to prove anything
+    exact_below: int = 30  # shorter items must occur unedited and between word borders
     block_chars: int = 2_000_000  # of items that go to the tasks together
 
 
@@ -74,7 +74,8 @@ class Searcher:
     """Finds the items of one block in texts."""
 
     def __init__(self, items: list[tuple[int | None, str]], rule: Matching):
-        self.items = [(i, t, int(len(t) * rule.edit_share)) for i, t in items]
+        self.exact_below = rule.exact_below
+        self.items = [(i, t, int(len(t) * rule.edit_share) if len(t) >= rule.exact_below else 0) for i, t in items]
         where: dict[str, list[tuple[int, int]]] = {}
         for n, (_, item, edits) in enumerate(self.items):
             for start, piece in pieces(item, edits):
@@ -99,6 +100,11 @@ class Searcher:
                     continue
                 tried.add((n, begin))
                 _, item, edits = self.items[n]
+                if len(item) < self.exact_below:
+                    around = text[max(0, begin - 1) : begin] + text[end + 1 : end + 2]
+                    if not any(map(str.isalnum, around)):
+                        found[n] = 0
+                    continue
                 edited = least_distance(item, text[max(0, begin - edits) : begin + len(item) + edits])
                 if edited <= edits:
                     found[n] = min(edited, found.get(n, edited))
@@ -109,15 +115,13 @@ def item_blocks(
     items: DataFrame, rule: Matching, item_col: str, text_col: str
 ) -> Iterator[list[tuple[int | None, str]]]:
     """The searchable items (id, plain text) in blocks of about ``rule.block_chars`` characters."""
-    wanted = items.select(F.col(item_col).cast("long").alias("id"), F.col(text_col).alias("text")).where(
-        F.length("text") >= rule.least_chars
-    )
+    wanted = items.select(F.col(item_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("text <> ''")
     size = wanted.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     blocks = -(-size // rule.block_chars)
     for block in range(blocks):
         own = wanted.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block)
         read = [(r["id"], plain(r["text"])) for r in own.toLocalIterator()]
-        yield [(i, text) for i, text in read if len(text) >= rule.least_chars]
+        yield [(i, text) for i, text in read if text]
 
 
 def find_leaks(
@@ -130,7 +134,7 @@ def find_leaks(
 ) -> DataFrame:
     """(id, item id, edits) for every document row and item that it holds.
 
-    Null and empty texts hold nothing, and null or short items are not
+    Null and empty texts hold nothing, and null or blank items are not
     searched.  Repeated rows and repeated items are all returned; null ids are
     kept.  Other columns are ignored.  Without items or matches the result is
     empty.

@@ -24,7 +24,10 @@ from pyspark.sql import functions as F
 from trendspark.llm.arrow import ROWS_PER_BATCH, texts
 from trendspark.session import cut_lineage
 
-SENTENCE_END = re.compile(r"""[.!?…]["'”’»)\]]*[ \t]+|[。！？]""")
+#: A stop after fewer than three letters ends no sentence: initials, titles and list numbers have one too.
+SENTENCE_END = re.compile(r"""(?:(?<=\w\w\w)\.|[!?…])["'”’»)\]]*[ \t]+|[。！？]""")
+#: A window that is not made of whole lines counts from so many words on.
+LEAST_WORDS = 12
 #: Sentences of more characters are cut, on average about every eighth word.
 LONG_SENTENCE = 100
 LETTERS = [chr(c) for c in range(ord("0"), 0x3000) if chr(c).isalnum()]
@@ -49,22 +52,31 @@ def line_units(line: str) -> Iterator[tuple[int, int]]:
 
 
 def hashed_windows(own: list[str], size: int) -> tuple[np.ndarray, ...]:
-    """(text, at, h1, h2) of each window with a visible character: its text's number, place and 96 bits of hash."""
-    units = [[line[a:b].strip(" \t\r\v\f") for line in t.split("\n") for a, b in line_units(line)] for t in own]
+    """(text, at, h1, h2) of each window that counts: its text's number, place and 96 bits of hash."""
+    units, whole = [], []
+    for t in own:
+        cut = [(line, list(line_units(line))) for line in t.split("\n")]
+        units.append([line[a:b].strip(" \t\r\v\f") for line, spans in cut for a, b in spans])
+        whole += [len(spans) == 1 for _, spans in cut for _ in spans]
     lengths = np.array([len(u) for u in units])
     flat = [u.encode("utf-8", "replace").decode() for of_text in units for u in of_text]
     text = np.repeat(np.arange(len(units)), lengths)
     at = np.arange(len(flat)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     hashes = pd.util.hash_array(np.array(flat, object), categorize=False)
     seen = np.array([bool(u) for u in flat])
+    words, whole = np.array([len(u.split()) for u in flat]), np.array(whole)
     first = np.flatnonzero(at + size <= lengths[text])
     one, two, visible = np.zeros(len(first), np.uint64), np.zeros(len(first), np.uint64), np.zeros(len(first), bool)
+    lines, length = np.ones(len(first), bool), np.zeros(len(first), int)
     for k in range(size):
         one = (one ^ hashes[first + k]) * np.uint64(0x9E3779B97F4A7C15)
         one ^= one >> np.uint64(29)
         two = (two + hashes[first + k]) * np.uint64(0xC2B2AE3D27D4EB4F)
         two ^= two >> np.uint64(31)
         visible |= seen[first + k]
+        lines &= whole[first + k]
+        length += words[first + k]
+    visible &= lines | (length >= LEAST_WORDS)
     first, one, two = first[visible], one[visible], two[visible]
     return text[first], at[first].astype(np.int32), one.view(np.int64), (two >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
@@ -105,8 +117,9 @@ def repeated_spans(rows: DataFrame, size: int) -> DataFrame:
     """(id, key, spans): the covered spans of units that repeat earlier windows, as first, last, first, last ...
 
     ``rows`` has the columns id, key (of the text) and text.  A window counts
-    if at least one of its units has a visible character; units are compared
-    without white space at their ends.
+    if at least one of its units has a visible character, and if it consists of
+    whole lines or has ``LEAST_WORDS`` words; units are compared without white
+    space at their ends.
     """
 
     total = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]

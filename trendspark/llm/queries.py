@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from trendspark.llm import (
     centroids,
@@ -88,9 +89,12 @@ def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def shard_places(spark: SparkSession, folder: str) -> DataFrame:
     """Shuffle all documents into 16 shards, write them, and return where each one went."""
     path = fresh_dir(spark, "shards")
-    sharding.write_shards(table(spark, folder, "documents"), path, shards=16)
+    docs = table(spark, folder, "documents")
+    sharding.write_shards(docs, path, shards=16)
     text = F.coalesce("text", F.lit(""))
-    return spark.read.parquet(path).select(
+    # an empty table leaves no file to read the schema from
+    schema = StructType([*docs.schema, StructField("shard", IntegerType()), StructField("slot", LongType())])
+    return spark.read.schema(schema).parquet(path).select(
         "doc_id",
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
