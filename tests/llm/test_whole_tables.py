@@ -3,6 +3,9 @@
 import itertools
 import random
 
+import numpy as np
+import pytest
+
 from trendspark.llm import line_dedup, mixing, sharding
 from trendspark.llm.line_dedup import line_units
 from trendspark.session import fresh_dir
@@ -80,7 +83,9 @@ def plainly_unrepeated(texts):
     return left
 
 
-def test_repeats_equal_plain_search(spark):
+@pytest.mark.parametrize("at_once", [40, line_dedup.WINDOWS_AT_ONCE])
+def test_repeats_equal_plain_search(spark, monkeypatch, at_once):
+    monkeypatch.setattr(line_dedup, "WINDOWS_AT_ONCE", at_once)
     draw = random.Random(11)
     sentences = ["The tide came in late.", "Nobody saw the boats.", "Rain fell on the pier.", "Who left?", "A. B. said so.", ""]
     texts = []
@@ -92,6 +97,21 @@ def test_repeats_equal_plain_search(spark):
     assert [r["text"] for r in found] == plainly_unrepeated(texts)
 
 
+def test_a_footer_of_every_text_does_not_fill_one_bucket():
+    n = 5_000
+    own = {
+        "id": np.arange(n),
+        "key": np.arange(n) * 7,
+        "at": np.zeros(n, np.int32),
+        "h1": np.full(n, 99),
+        "h2": np.full(n, 1, np.int32),
+    }
+    firsts, later = (b.to_pandas() for b in line_dedup.packed_by_bucket(own, 64))
+    assert firsts["id"].map(list).tolist() == [[0]]
+    assert later["id"].map(len).sum() == n - 1
+    assert later["id"].map(len).max() < 4 * n / 64
+
+
 def test_mix_meets_its_targets(spark):
     sources = {"a": 3000, "b": 100, "c": 800, None: 500}
     ids = itertools.count()

@@ -18,6 +18,7 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +37,10 @@ PIECE_END = re.compile(
 )
 #: Texts are spread over at least so many buckets, of at most about so many bytes of text.
 LEAST_BUCKETS, BUCKET_BYTES = 256, 32_000_000
+#: A task compares about so many windows with each other before it sends them on.
+WINDOWS_AT_ONCE = 1_000_000
+#: What tells a window's place (its text's id and hash, its unit's number), and its content.
+PLACE, HASH = ("id", "key", "at"), ("h1", "h2")
 
 
 def line_units(line: str) -> Iterator[tuple[int, int]]:
@@ -81,19 +86,61 @@ def hashed_windows(own: list[str], size: int) -> tuple[np.ndarray, ...]:
     return text[first], at[first].astype(np.int32), one.view(np.int64), (two >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
+def first_and_later(own: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of each window's first place (id, key, at) among these, and rows of its later places.
+
+    Equal places count once.
+    """
+    order = np.argsort(own["h1"])
+    equal = own["h1"][order][1:] == own["h1"][order][:-1]
+    shared = np.zeros(len(order), bool)
+    shared[1:] |= equal
+    shared[:-1] |= equal
+    rest = order[shared]
+    rest = rest[np.lexsort([own[c][rest] for c in ("at", "key", "id", "h2", "h1")])]
+    new = np.ones(len(rest), bool)
+    new[1:] = (own["h1"][rest][1:] != own["h1"][rest][:-1]) | (own["h2"][rest][1:] != own["h2"][rest][:-1])
+    first = rest[np.maximum.accumulate(np.where(new, np.arange(len(rest)), 0))]
+    later = np.zeros(len(rest), bool)
+    for c in PLACE:
+        later |= own[c][rest] != own[c][first]
+    return np.concatenate([order[~shared], rest[new]]), rest[later]
+
+
+def joined_arrays(parts: list[tuple[np.ndarray, ...]]) -> dict[str, np.ndarray]:
+    """The parts' arrays of places and hashes, each column as one array."""
+    return {c: np.concatenate(arrays) for c, arrays in zip((*PLACE, *HASH), zip(*parts, strict=True), strict=True)}
+
+
+def packed_by_bucket(own: dict[str, np.ndarray], buckets: int) -> Iterator[pa.RecordBatch]:
+    """The windows, many to a row: first places by the bucket of their hash, later ones without a hash.
+
+    A later place is settled, whatever stands elsewhere, so it needs no company:
+    it goes to a bucket by its text.  So of a window that stands in very many
+    texts only one place per call meets the others in its bucket.
+    """
+    firsts, later = first_and_later(own)
+    by_hash = own["h1"][firsts].view(np.uint64) % np.uint64(buckets)
+    by_text = (own["id"][later] ^ own["key"][later]).view(np.uint64) % np.uint64(buckets)
+    for rows, bucket, hashed in ((firsts, by_hash, True), (later, by_text, False)):
+        order = np.argsort(bucket, kind="stable")
+        used, starts = np.unique(bucket[order], return_index=True)
+        offsets = pa.array([*starts, len(order)], pa.int32())
+        lists = [pa.ListArray.from_arrays(offsets, pa.array(own[c][rows[order]])) for c in PLACE]
+        if hashed:
+            lists += [pa.ListArray.from_arrays(offsets, pa.array(own[c][rows[order]])) for c in HASH]
+        else:
+            lists += [pa.nulls(len(used), pa.list_(t)) for t in (pa.int64(), pa.int32())]
+        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int64)), *lists], ["bucket", *PLACE, *HASH])
+
+
 def later_windows(bucket: pa.Table) -> pa.Table:
     """(id, key, at) of the windows in a bucket that stand at an earlier place too."""
-    columns = ("id", "key", "at", "h1", "h2")
-    own = {c: np.concatenate([np.asarray(part.flatten()) for part in bucket.column(c).chunks]) for c in columns}
-    order = np.lexsort([own[c] for c in ("at", "key", "id", "h2", "h1")])
-    own = {c: values[order] for c, values in own.items()}
-    new = np.ones(len(order), bool)
-    new[1:] = (own["h1"][1:] != own["h1"][:-1]) | (own["h2"][1:] != own["h2"][:-1])
-    first = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
-    later = np.zeros(len(order), bool)
-    for c in ("id", "key", "at"):
-        later |= own[c] != own[c][first]
-    return pa.table({c: own[c][later] for c in ("id", "key", "at")})
+    hashed = bucket.filter(pc.is_valid(bucket.column("h1")))
+    settled = bucket.filter(pc.is_null(bucket.column("h1")))
+    own = {c: pc.list_flatten(hashed.column(c)).to_numpy() for c in (*PLACE, *HASH)}
+    later = first_and_later(own)[1]
+    return pa.table({c: np.concatenate([own[c][later], pc.list_flatten(settled.column(c)).to_numpy()]) for c in PLACE})
 
 
 def without_spans(text: str, spans: list[int]) -> tuple[str, int]:
@@ -126,22 +173,24 @@ def repeated_spans(rows: DataFrame, size: int) -> DataFrame:
     buckets = max(LEAST_BUCKETS, -(-total // BUCKET_BYTES))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_PER_BATCH):
                 part = batch.slice(start, ROWS_PER_BATCH)
                 text, at, h1, h2 = hashed_windows(list(texts(part, "text")), size)
-                bucket = h1.view(np.uint64) % np.uint64(buckets)
-                order = np.argsort(bucket, kind="stable")
-                used, starts = np.unique(bucket[order], return_index=True)
-                offsets = pa.array([*starts, len(order)], pa.int32())
                 ids, keys = (part.column(c).to_numpy()[text] for c in ("id", "key"))
-                lists = [pa.ListArray.from_arrays(offsets, pa.array(c[order])) for c in (ids, keys, at, h1, h2)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(used.astype(np.int64)), *lists], ["bucket", "id", "key", "at", "h1", "h2"]
-                )
-
+                held.append((ids, keys, at, h1, h2))
+                count += len(at)
+                if count >= WINDOWS_AT_ONCE:
+                    yield from packed_by_bucket(joined_arrays(held), buckets)
+                    held, count = [], 0
+        if count:
+            yield from packed_by_bucket(joined_arrays(held), buckets)
+
+    # in a fixed order, a task that runs again after a loss sends every place to the same bucket as before
+    ordered = rows.where("text is not null").sortWithinPartitions("id", "key")
     # many windows to a row: they take less room and are sorted without Spark's cost per row
-    packed = rows.where("text is not null").mapInArrow(
+    packed = ordered.mapInArrow(
         work, "bucket long, id array<long>, key array<long>, at array<int>, h1 array<long>, h2 array<int>"
     )
     later = packed.groupBy("bucket").applyInArrow(later_windows, "id long, key long, at int").distinct()
