@@ -101,7 +101,7 @@ def test_a_footer_of_every_text_does_not_fill_one_bucket():
     n = 5_000
     own = {
         "id": np.arange(n),
-        "key": np.arange(n) * 7,
+        "key": np.random.default_rng(5).integers(-(2**63), 2**63 - 1, n),
         "at": np.zeros(n, np.int32),
         "h1": np.full(n, 99),
         "h2": np.full(n, 1, np.int32),
