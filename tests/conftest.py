@@ -23,6 +23,7 @@ TABLES = (
     "sweep_grid",
     "detect_requests",
     "keyword_categories",
+    "request_archive",
 )
 
 

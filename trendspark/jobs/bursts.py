@@ -6,15 +6,16 @@ previous one the first half (0 < ts <= 4380).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendspark import config
 from trendspark.functions import bursts as bf
 from trendspark.functions import lifecycle as lf
+from trendspark.functions.text import keyword_key
 from trendspark.operators import bursts
 from trendspark.session import cut_lineage
-from trendspark.sources.tables import counted_events, read_table
+from trendspark.sources.tables import counted_events, keyword_events, read_table
 
 CONFUSION_THRESHOLD = 3.0
 DETECT_METHOD = "difference"
@@ -238,24 +239,99 @@ from v group by keyword
 """
 
 
+def _utc_date(time: str) -> Column:
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int"))
+
+
+def _daily(events: DataFrame) -> DataFrame:
+    """Events per keyword and UTC day, written once: several passes read them."""
+    return cut_lineage(events.groupBy("keyword", _utc_date("event_time").alias("day")).agg(F.count("*").alias("n")))
+
+
 def burst_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each keyword's bursts began, peaked and ended: weeks against the week before."""
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("event_time") / 86400).cast("int"))
-    daily = counted_events(spark, data_dir).groupBy("keyword", day.alias("day")).agg(F.count("*").alias("n"))
-    return bursts.burst_episodes(cut_lineage(daily))
+    return bursts.burst_episodes(_daily(counted_events(spark, data_dir)))
 
 
-BURST_EPISODES_SQL = """
+_DAILY = """
 with d as (select keyword, (event_time at time zone 'UTC')::date as day, count(*) as n
            from keyword_events where keyword is not null group by all),
+"""
+# Burst days in SQL, from the daily counts d.
+_BURST_DAYS = """
 b as (select min(day) + 13 as lo, max(day) as hi from d),
 x as (select keyword, day + o::int as day, case when o < 7 then n else 0 end as c,
         case when o >= 7 then n else 0 end as p, case when o = 0 then n else 0 end as own
       from d, range(14) t(o)),
 s as (select keyword, day, sum(c) / greatest(sum(p), 1) as score, sum(own) as own
       from x, b where day between lo and hi group by keyword, day),
+"""
+
+BURST_EPISODES_SQL = _DAILY + _BURST_DAYS + """
 g as (select *, day - row_number() over (partition by keyword order by day)::int as run from s where score > 2.0)
 select keyword, min(day) as start_day, max(day) as end_day, first(day order by score desc, day) as peak_day,
        max(score) as peak_score, sum(own)::bigint as events
 from g group by keyword, run
 """
+
+
+def burst_aftermath(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which bursts left lasting demand: the month before each against the second month after it began."""
+    return bursts.burst_aftermath(_daily(counted_events(spark, data_dir)))
+
+
+BURST_AFTERMATH_SQL = _DAILY + _BURST_DAYS + """
+g as (select *, day - row_number() over (partition by keyword order by day)::int as run from s where score > 2.0),
+e as (select keyword, min(day) as start_day from g group by keyword, run),
+c as (select e.keyword, start_day,
+        coalesce(sum(n) filter (where d.day between start_day - 34 and start_day - 7), 0)::bigint as before,
+        coalesce(sum(n) filter (where d.day between start_day + 28 and start_day + 55), 0)::bigint as after
+      from e join d on d.keyword = e.keyword group by e.keyword, start_day)
+select keyword, start_day, before, after,
+  case when start_day - 34 < (select min(day) from d) or start_day + 55 > (select max(day) from d) then 'unknown'
+       when after > 1.3 * before then 'lasting' else 'passing' end as outcome
+from c
+"""
+
+
+def request_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after its first burst day each keyword was first asked for; negative if before.
+
+    Keywords are compared without regard to case and white space.  Of an event
+    delivered more than once the first delivery counts.
+    """
+    log = read_table(spark, data_dir, "detect_requests").select("requested_at", "keywords")
+    log = log.unionByName(read_table(spark, data_dir, "request_archive").select("requested_at", "keywords"))
+    asked = (
+        log.select("requested_at", F.explode(F.split("keywords", ",")).alias("item"))
+        .groupBy(keyword_key(F.col("item")).alias("keyword"))
+        .agg(F.min("requested_at").alias("first_requested"))
+        .where("keyword <> ''")
+    )
+    delivered = keyword_events(spark, data_dir).groupBy("event_id")
+    events = delivered.agg(F.min_by(F.struct("keyword", "event_time"), "seq").alias("e")).select("e.*")
+    events = events.withColumn("keyword", keyword_key(F.col("keyword"))).where("keyword <> ''")
+    first = bursts.burst_days(_daily(events)).groupBy("keyword").agg(F.min("day").alias("first_burst_day"))
+    return asked.join(first, "keyword", "left").select(
+        "keyword",
+        "first_requested",
+        "first_burst_day",
+        F.datediff(_utc_date("first_requested"), "first_burst_day").alias("latency_days"),
+    )
+
+
+REQUEST_LATENCY_REPORT_SQL = """
+with first as (select * from keyword_events qualify row_number() over (partition by event_id order by seq) = 1),
+clean as (select trim(lower(regexp_replace(keyword, '[\\s\\xa0]+', ' ', 'g'))) as keyword, event_time from first),
+d as (select keyword, (event_time at time zone 'UTC')::date as day, count(*) as n
+      from clean where keyword <> '' group by all),
+""" + _BURST_DAYS + """
+f as (select keyword, min(day) as first_burst_day from s where score > 2.0 group by keyword),
+l as (select requested_at, keywords from detect_requests union all select requested_at, keywords from request_archive),
+i as (select requested_at, unnest(string_split(keywords, ',')) as item from l),
+r as (select trim(lower(regexp_replace(item, '[\\s\\xa0]+', ' ', 'g'))) as keyword, min(requested_at) as first_requested
+      from i group by 1)
+select keyword, first_requested, first_burst_day,
+  (first_requested at time zone 'UTC')::date - first_burst_day as latency_days
+from r left join f using (keyword) where keyword <> ''
+"""

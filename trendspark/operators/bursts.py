@@ -271,13 +271,13 @@ def confusion_sets(
     )
 
 
-def burst_episodes(daily: DataFrame, days: int = 7, threshold: float = 2.0) -> DataFrame:
-    """Longest runs of burst days per keyword, from counts (keyword, day, n).
+def burst_days(daily: DataFrame, days: int = 7, threshold: float = 2.0) -> DataFrame:
+    """Days on which a keyword bursts (keyword, day, score, own), from counts (keyword, day, n).
 
     A day bursts if the ``days`` up to it hold more than ``threshold`` times the
     events of the ``days`` before those.  Each count is added to the days whose
     windows hold it, so days without events are covered as well.  Only days
-    with both windows inside the data are judged.
+    with both windows inside the data are judged.  ``own`` counts the day's events.
     """
     n, ago = F.col("n"), F.col("ago")
     reached = daily.select(
@@ -290,14 +290,19 @@ def burst_episodes(daily: DataFrame, days: int = 7, threshold: float = 2.0) -> D
             F.sum(F.when(ago >= days, n).otherwise(0)).alias("prev"),
             F.sum(F.when(ago == 0, n).otherwise(0)).alias("own"),
         )
-        .withColumn("score", F.col("cur") / F.greatest("prev", F.lit(1)))
+        .select("keyword", "day", (F.col("cur") / F.greatest("prev", F.lit(1))).alias("score"), "own")
         .where(F.col("score") > threshold)
     )
     span = daily.agg(F.date_add(F.min("day"), 2 * days - 1).alias("from"), F.max("day").alias("to"))
-    scored = scored.join(F.broadcast(span), F.col("day").between(F.col("from"), F.col("to")))
+    return scored.join(F.broadcast(span), F.col("day").between(F.col("from"), F.col("to"))).drop("from", "to")
+
+
+def burst_episodes(daily: DataFrame, days: int = 7, threshold: float = 2.0) -> DataFrame:
+    """Longest runs of burst days per keyword, from counts (keyword, day, n); see ``burst_days``."""
     nth = F.row_number().over(Window.partitionBy("keyword").orderBy("day"))
     return (
-        scored.withColumn("run", F.date_sub("day", nth))
+        burst_days(daily, days, threshold)
+        .withColumn("run", F.date_sub("day", nth))
         .groupBy("keyword", "run")
         .agg(
             F.min("day").alias("start_day"),
@@ -308,3 +313,36 @@ def burst_episodes(daily: DataFrame, days: int = 7, threshold: float = 2.0) -> D
         )
         .drop("run")
     )
+
+
+def burst_aftermath(daily: DataFrame, days: int = 7, span: int = 28) -> DataFrame:
+    """Each burst's demand before it and in the second month after it began, from counts (keyword, day, n).
+
+    ``before`` sums the ``span`` days that end ``days`` before the burst, clear of the
+    windows that found it; ``after`` the ``span`` days from ``span`` days after its start on.
+    A burst is lasting if ``after`` is more than 1.3 times ``before``, else
+    passing, and unknown where either span reaches beyond the data.
+    """
+    start, day = F.col("start_day"), F.col("day")
+    first, last = F.date_sub(start, span + days - 1), F.date_add(start, 2 * span - 1)
+    near = burst_episodes(daily, days).select("keyword", "start_day").join(daily, "keyword")
+    counted = (
+        near.where(day.between(first, last))
+        .groupBy("keyword", "start_day")
+        .agg(
+            F.coalesce(F.sum(F.when(day <= F.date_sub(start, days), F.col("n"))), F.lit(0)).alias("before"),
+            F.coalesce(F.sum(F.when(day >= F.date_add(start, span), F.col("n"))), F.lit(0)).alias("after"),
+        )
+    )
+    # the one row of bounds matches the bursts whose spans lie inside the data
+    known = daily.agg(
+        F.date_add(F.min("day"), span + days - 1).alias("from"), F.date_sub(F.max("day"), 2 * span - 1).alias("to")
+    )
+    outcome = (
+        F.when(F.col("from").isNull(), "unknown")
+        .when(10 * F.col("after") > 13 * F.col("before"), "lasting")
+        .otherwise("passing")
+    )
+    return counted.join(F.broadcast(known), start.between(F.col("from"), F.col("to")), "left").select(
+        "keyword", "start_day", "before", "after", outcome.alias("outcome")
+    )

@@ -80,6 +80,14 @@ KEYWORD_CATEGORIES = T.StructType(
     [T.StructField("keyword", T.StringType()), T.StructField("category", T.StringType())]
 )
 
+REQUEST_ARCHIVE = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("requested_at", T.TimestampType()),
+        T.StructField("keywords", T.StringType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "keyword_events": KEYWORD_EVENTS,
     "trend_lines": TREND_LINES,
@@ -89,6 +97,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "sweep_grid": SWEEP_GRID,
     "detect_requests": DETECT_REQUESTS,
     "keyword_categories": KEYWORD_CATEGORIES,
+    "request_archive": REQUEST_ARCHIVE,
 }
 
 
