@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendspark.functions.lifecycle import CYCLICAL, FADING, NEW, trend_label
+from trendspark.functions.text import signed_int
 from trendspark.jobs.scoring import _S, _factors, _label
-from trendspark.operators import scoring
+from trendspark.operators import correlation, forecast, scoring
 from trendspark.operators.ranking import top_k
-from trendspark.session import fresh_dir
+from trendspark.session import fresh_dir, stored
 from trendspark.sources import trend_lines as tl
 from trendspark.sources.tables import read_table
 
@@ -182,3 +183,65 @@ select f.file_name, f.keyword, freq, prev, freq / greatest(prev, 1) as bs_ratio,
 from f left join (select * from factor_scores where keyword <> '_schema') s on s.keyword = f.keyword
 where freq > 0
 """
+
+
+def related_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every monthly file, the five others whose interest rises and falls most like its own."""
+    month = F.to_date("c1")
+    months = (
+        read_table(spark, data_dir, "trend_lines")
+        .withColumn("value", signed_int(F.col("c2")))
+        .where("line_no > 1 and value is not null")
+        .groupBy(F.col("file_name").alias("name"), (F.year(month) * 12 + F.month(month)).alias("period"))
+        .agg(F.max_by("value", "line_no").alias("value"))
+    )
+    alike = correlation.most_alike(months)
+    return alike.withColumnsRenamed({"name": "file_name", "related": "related_file"})
+
+
+RELATED_TRENDS_SQL = """
+with v as (select file_name, c1, arg_max(regexp_extract(c2, '[+-]?[0-9]+')::bigint, line_no) as value from trend_lines
+           where line_no > 1 and regexp_matches(c2, '^[\\s\\xa0]*[+-]?[0-9]+[\\s\\xa0]*$') group by all),
+p as (select a.file_name, b.file_name as related_file, count(*) as n, sum(a.value) as x, sum(b.value) as y,
+        sum(a.value * a.value) as xx, sum(b.value * b.value) as yy, sum(a.value * b.value) as xy
+      from v a join v b on a.c1 = b.c1 and a.file_name <> b.file_name group by all),
+c as (select file_name, related_file,
+        round((n * xy - x * y)::double / (sqrt((n * xx - x * x)::double) * sqrt((n * yy - y * y)::double)), 6) as correlation
+      from p where n >= 12 and n * xx > x * x and n * yy > y * y),
+r as (select *, row_number() over (partition by file_name order by correlation desc, related_file)::int as rank from c)
+select file_name, rank, related_file, correlation from r where rank <= 5
+"""
+
+
+def interest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every file's interest in the coming year, and a test of the method on the last known one.
+
+    The test's mean absolute error is written as a table beside that of the
+    simple forecast, the value a year before; see ``forecast_errors``.
+    """
+    lines = read_table(spark, data_dir, "trend_lines")
+    series = stored(
+        _months(lines).select(F.col("file_name").alias("name"), forecast.month_number(F.col("month")).alias("period"), "value"),
+        "monthly-series",
+    )
+    last = series.agg(F.max("period")).first()[0] or 0
+    test = forecast.yearly_forecast(series, last - 12).withColumn("part", F.lit("test"))
+    known = test.select("name").distinct()
+    future = forecast.yearly_forecast(series, last).join(known, "name", "left_semi").withColumn("part", F.lit("future"))
+    rows = test.unionByName(future).join(series.withColumnRenamed("value", "actual"), ["name", "period"], "left")
+    rows = stored(rows, "interest-forecast")
+    forecast_errors(series, rows).write.parquet(fresh_dir(spark, "interest-forecast-errors"))
+    named = rows.join(tl.header_keywords(lines).withColumnRenamed("file_name", "name"), "name")
+    month = F.make_date(F.floor(F.col("period") / 12).cast("int"), F.col("period") % 12 + 1, F.lit(1))
+    return named.select(F.col("name").alias("file_name"), "keyword", "part", month.alias("month"), "forecast", "actual")
+
+
+def forecast_errors(series: DataFrame, rows: DataFrame) -> DataFrame:
+    """One row: mean absolute error of the test forecasts, and of the values a year before, over ``months``."""
+    tested = rows.where("part = 'test' and actual is not null")
+    simple = forecast.year_before(series, tested.select("name", "period"))
+    return tested.join(simple, ["name", "period"]).agg(
+        F.count("*").alias("months"),
+        F.avg(F.abs(F.col("forecast") - F.col("actual"))).alias("error"),
+        F.avg(F.abs(F.col("simple") - F.col("actual"))).alias("simple_error"),
+    )
